@@ -1,29 +1,20 @@
-"""Helpers that shape physical plans: size-checked broadcasts and lineage cuts."""
+"""Helpers that shape physical plans: one-row broadcasts and lineage cuts.
+
+Dimension tables are not hinted: Spark broadcasts a side only when its measured
+size is under ``spark.sql.autoBroadcastJoinThreshold`` (and adaptive execution
+re-checks that at run time), so a dimension that grows falls back to a shuffle
+join on its own.
+"""
 
 from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Largest dimension table we are willing to ship to every executor.
-MAX_BROADCAST_ROWS = 100_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Broadcast ``df`` only after checking that it holds at most ``max_rows`` rows.
-
-    Beyond the bound the frame is returned unhinted and Spark plans a shuffle join
-    (adaptive execution may still broadcast it after measuring it at run time).
-    The check counts at most ``max_rows + 1`` rows and moves none to the driver.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def one_row(df: DataFrame) -> DataFrame:
     """Mark a global aggregate (always exactly one row) for broadcast."""
     return F.broadcast(df)
@@ -53,15 +44,14 @@ def scratch_path(spark: SparkSession, *parts: str) -> str:
     return os.path.join(checkpoint_root(spark), *parts)
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Reliable checkpoint: materialise ``df`` in the shared checkpoint folder.
+def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` as Parquet under the shared checkpoint folder and read it back.
 
-    Lost executors then recompute from the written files, not from the whole
-    upstream plan.
+    Later plans start from the written files: lost executors recompute from them
+    instead of from the whole upstream chain, and reads get column pruning and
+    filter pushdown. Each call writes a fresh folder, so concurrent runs never
+    overwrite each other.
     """
-    spark = df.sparkSession
-    root = checkpoint_root(spark)
-    sc = spark.sparkContext
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(root)
-    return df.checkpoint(eager=True)
+    path = scratch_path(df.sparkSession, "stages", f"{name}-{uuid.uuid4().hex}")
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)

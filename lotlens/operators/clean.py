@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from lotlens.config import RunConfig
 from lotlens.functions.columns import whole_amount
-from lotlens.functions.plan import bounded_broadcast
 from lotlens.operators.extract import catalog_store
 
 CATALOG_COLUMNS = [
@@ -77,13 +76,11 @@ def enrich_bids(bids: DataFrame, catalog: DataFrame, houses: DataFrame) -> DataF
     """Add house id and category by lot, house name and client flag by programme.
 
     The catalogue is keyed by text, so the lot id is compared as decimal text. The
-    house list is a fixed-size dimension and is broadcast after a size check.
+    house list is a small dimension; Spark broadcasts it while its size allows.
     """
     lots = catalog.select(F.col("lot_key"), F.col("house_id"), F.col("category_name"))
-    dim = bounded_broadcast(
-        houses.where(F.col("house_id").isNotNull()).select(
-            F.col("house_id").alias("_house_key"), "house_name", "is_client"
-        )
+    dim = houses.where(F.col("house_id").isNotNull()).select(
+        F.col("house_id").alias("_house_key"), "house_name", "is_client"
     )
     return (
         bids.join(lots, bids["lot_id"].cast("string") == lots["lot_key"], "left")

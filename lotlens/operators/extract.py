@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from lotlens.config import RunConfig
 from lotlens.functions.columns import in_period, is_blank, month_of, url_digits_id, url_last_segment
-from lotlens.functions.plan import bounded_broadcast
 
 
 def extract_clicks(clicks: DataFrame, cfg: RunConfig) -> DataFrame:
@@ -88,7 +87,7 @@ def url_lot_ids(urls: DataFrame) -> DataFrame:
 def catalog_store(lots: DataFrame, categories: DataFrame, cfg: RunConfig, store: str) -> DataFrame:
     """One catalogue store's listings of the house in the store's own period."""
     p = cfg.archive_period if store == "archive" else cfg.live_period
-    names = bounded_broadcast(categories.select("category_id", F.col("name").alias("category_name")))
+    names = categories.select("category_id", F.col("name").alias("category_name"))
     return (
         lots.where((F.col("house_id") == cfg.house_id) & in_period("created", p.start, p.end))
         .withColumn("store", F.lit(store))
@@ -126,7 +125,7 @@ def extract_lot_results(
     """
     sessions = house_auctions(auctions, cfg).select("auction_id", "start_date", "end_date")
     lots = inventory.select("lot_id", "auction_id", "category_id", F.col("end_date").alias("lot_end_date"))
-    names = bounded_broadcast(categories.select("category_id", F.col("name").alias("house_category")))
+    names = categories.select("category_id", F.col("name").alias("house_category"))
     opening = opening_prices(audit_log).select("lot_id", F.col("opening_price").alias("_logged_open"))
     sale = awards.select(
         "lot_id", "winning_bid_id", "winner_user_id", "amount", "buyers_premium_pct", "current_commission"
