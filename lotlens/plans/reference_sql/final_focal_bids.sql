@@ -1,0 +1,2 @@
+-- final_focal_bids
+SELECT v.lot_id, v.has_focal, f.final_focal_bid FROM lot_facts v LEFT JOIN final_focal f ON v.lot_id = f.lot_id

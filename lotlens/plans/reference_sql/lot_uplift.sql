@@ -1,0 +1,2 @@
+-- lot_uplift
+SELECT * FROM lot_uplift

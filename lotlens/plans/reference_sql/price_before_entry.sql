@@ -1,0 +1,4 @@
+-- price_before_entry
+SELECT v.lot_id, v.month, v.opening_price, v.first_bid_source, f.first_focal_ts, f.first_focal_value, bf.max_value_before,
+  CASE WHEN v.first_bid_source = 'aggregator' THEN v.opening_price ELSE COALESCE(bf.max_value_before, v.opening_price) END AS price_before_entry
+FROM lot_facts v LEFT JOIN first_focal f ON v.lot_id = f.lot_id LEFT JOIN before_focal bf ON v.lot_id = bf.lot_id

@@ -1,0 +1,4 @@
+-- uplift_by_source
+SELECT COALESCE(winner_source, 'uncertain') AS channel, SUM(uplift) AS uplift FROM lot_uplift
+WHERE month BETWEEN '2025-01' AND '2025-12' AND month NOT IN ('2025-06', '2025-07') AND uplift IS NOT NULL
+GROUP BY 1

@@ -1,0 +1,2 @@
+-- winner_sources
+SELECT lot_id, winner_source, win_rows FROM winner_info
