@@ -16,6 +16,7 @@ from lotlens.operators.match import MATCH_COLUMNS, RECONCILED_COLUMNS
 from lotlens.plans.stages import Stages
 from lotlens.session import configure
 from lotlens.sources.tables import RawTables
+from lotlens.streaming.queries import stream_bid_dedup, stream_clicks_by_day, stream_registrations_by_month
 
 
 def stages(spark: SparkSession, raw_dir: str, cfg: RunConfig = DEFAULT) -> Stages:
@@ -271,3 +272,14 @@ def channel_tier_mix(spark: SparkSession, raw_dir: str) -> DataFrame:
 def monthly_channel_trend(spark: SparkSession, raw_dir: str) -> DataFrame:
     st = stages(spark, raw_dir)
     return reports.monthly_channel_trend(st.attributed_bids, st.settled_bids, st.cfg)
+
+
+# Whole runs ----------------------------------------------------------------------
+def attribution_full_run(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run every stage into ``out_dir`` (a fresh folder under the checkpoint root if not given)."""
+    from lotlens.functions.plan import scratch_path
+    from lotlens.plans.full_run import run_attribution
+    from lotlens.sources.store import new_version_name
+
+    target = out_dir or scratch_path(spark, "runs", new_version_name())
+    return run_attribution(configure(spark), raw_dir, target)
