@@ -36,21 +36,20 @@ def majority_source(matched: DataFrame, cfg: RunConfig) -> DataFrame:
     return agg.select("user_id", "n_focal", "n_other", inferred.alias("inferred_source"))
 
 
-def impute_source(df: DataFrame, majority: DataFrame) -> DataFrame:
+def impute_source(df: DataFrame, majority: DataFrame, salt_buckets: int = 64) -> DataFrame:
     """Fill NULL sources from the user's usual channel; unknown users stay NULL.
 
-    Only rows that need a lookup (no source, known user) are shuffled to the join;
-    anonymous rows never meet in one NULL-key partition.
+    One join on (user, salt): rows that need a lookup carry salt 0 and meet the
+    user's single majority row; every other row gets a non-zero salt, never
+    matches, and is spread over ``salt_buckets`` partitions, so anonymous rows
+    (one NULL key) and busy users do not pile into a single join task.
     """
     needs = F.col("source").isNull() & F.col("user_id").isNotNull()
-    lookup = majority.select("user_id", F.col("inferred_source").alias("_inferred"))
-    filled = (
-        df.where(needs)
-        .join(lookup, "user_id", "left")
-        .withColumn("source", F.col("_inferred"))
-        .select(*df.columns)
-    )
-    return df.where(~needs).unionByName(filled)
+    spread = 1 + F.pmod(F.xxhash64("lot_id", "value", "event_ts", "session_id"), F.lit(salt_buckets))
+    left = df.withColumn("_salt", F.when(needs, F.lit(0).cast("bigint")).otherwise(spread))
+    lookup = majority.select("user_id", F.lit(0).cast("bigint").alias("_salt"), F.col("inferred_source").alias("_inferred"))
+    joined = left.join(lookup, ["user_id", "_salt"], "left")
+    return joined.withColumn("source", F.coalesce("source", "_inferred")).select(*df.columns)
 
 
 def first_touch(df: DataFrame, cfg: RunConfig) -> DataFrame:
@@ -58,7 +57,8 @@ def first_touch(df: DataFrame, cfg: RunConfig) -> DataFrame:
 
     The first row is the earliest by event time (NULL times first; ties by smaller
     value, then ledger id). Otherwise, and for anonymous rows, the attribution is
-    the row's own (imputed) source.
+    the row's own (imputed) source. The join key includes the lot, so anonymous
+    rows spread over partitions by lot.
     """
     firsts = (
         df.where(F.col("user_id").isNotNull())
@@ -67,11 +67,9 @@ def first_touch(df: DataFrame, cfg: RunConfig) -> DataFrame:
         .where(F.col("_first_source") == cfg.focal_source)
         .select("lot_id", "user_id", F.lit(True).alias("_focal_first"))
     )
-    known = df.where(F.col("user_id").isNotNull()).join(firsts, ["lot_id", "user_id"], "left")
+    joined = df.join(firsts, ["lot_id", "user_id"], "left")
     attribution = F.when(F.col("_focal_first"), F.lit(cfg.focal_source)).otherwise(F.col("source"))
-    known = known.withColumn("attribution", attribution).select(*df.columns, "attribution")
-    anonymous = df.where(F.col("user_id").isNull()).withColumn("attribution", F.col("source"))
-    return known.unionByName(anonymous)
+    return joined.withColumn("attribution", attribution).select(*df.columns, "attribution")
 
 
 ATTRIBUTED_COLUMNS = [

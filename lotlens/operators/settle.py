@@ -38,16 +38,30 @@ LOT_COLUMNS = [
 ]
 
 
-def flag_winners(attributed: DataFrame) -> DataFrame:
-    """Sold-lot rows with ``winning_sign`` set by rules 1 and 2."""
-    sold = attributed.where(F.col("hammer").isNotNull())
-    rule_one_lots = (
-        sold.where(F.col("ledger_id") == F.col("winning_bid_id"))
-        .select("lot_id")
-        .distinct()
-        .withColumn("_rule_one", F.lit(True))
+def lot_outcomes(sold: DataFrame) -> DataFrame:
+    """Per sold lot: whether rule 1 applies, and the synthetic win it needs, if any.
+
+    A lot needs a synthetic win when rule 1 does not apply and every value is below
+    the hammer (so rule 2 finds no win either). Later steps only remove losing
+    anonymous rows above the hammer, which such a lot does not have, so this can be
+    decided before them, in the same aggregate that finds rule-1 lots.
+    """
+    top = F.max_by(
+        F.struct(*[F.col(c) for c in LOT_COLUMNS]),
+        F.struct(F.col("value"), _earlier_first("event_ts", F.unix_micros), _earlier_first("ledger_id", lambda c: c)),
     )
-    flagged = sold.join(rule_one_lots, "lot_id", "left")
+    agg = sold.groupBy("lot_id").agg(
+        F.coalesce(F.bool_or(F.col("ledger_id") == F.col("winning_bid_id")), F.lit(False)).alias("_rule_one"),
+        F.max("value").alias("_max_value"),
+        F.max("hammer").alias("_hammer"),
+        top.alias("_top"),
+    )
+    return agg.withColumn("_needs_synthetic", ~F.col("_rule_one") & (F.col("_max_value") < F.col("_hammer")))
+
+
+def flag_winners(sold: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Sold-lot rows with ``winning_sign`` set by rules 1 and 2."""
+    flagged = sold.join(outcomes.select("lot_id", "_rule_one"), "lot_id", "left")
     sign = (
         F.when(
             F.col("_rule_one"),
@@ -93,26 +107,12 @@ def _earlier_first(name: str, as_long) -> Column:
     return F.when(F.col(name).isNull(), F.lit(2**63 - 1)).otherwise(F.negative(as_long(F.col(name))))
 
 
-def synthesize_wins(df: DataFrame) -> DataFrame:
-    """Rule 3: one synthetic win for each lot with no win and every value below the hammer.
-
-    The lot columns come from the lot's top-value row (ties: earlier event, then
-    lower ledger id); bid columns are NULL and the winner comes from the sale record.
-    """
-    is_win = F.col("winning_sign") == "win"
-    top = F.max_by(
-        F.struct(*[F.col(c) for c in LOT_COLUMNS]),
-        F.struct(F.col("value"), _earlier_first("event_ts", F.unix_micros), _earlier_first("ledger_id", lambda c: c)),
-    )
-    per_lot = df.groupBy("lot_id").agg(
-        F.count_if(is_win).alias("_wins"),
-        F.max("value").alias("_max_value"),
-        F.max("hammer").alias("_hammer"),
-        top.alias("_top"),
-    )
-    needing = per_lot.where((F.col("_wins") == 0) & (F.col("_max_value") < F.col("_hammer")))
+def synthetic_wins(outcomes: DataFrame, columns: list[str]) -> DataFrame:
+    """Rule 3 rows: lot columns from the lot's top-value row (ties: earlier event, then
+    lower ledger id); bid columns NULL; the winner and bid id from the sale record."""
     null_str, null_long = F.lit(None).cast("string"), F.lit(None).cast("bigint")
-    synthetic = needing.select("lot_id", *[F.col(f"_top.{c}").alias(c) for c in LOT_COLUMNS]).withColumns(
+    rows = outcomes.where(F.col("_needs_synthetic")).select("lot_id", *[F.col(f"_top.{c}").alias(c) for c in LOT_COLUMNS])
+    return rows.withColumns(
         {
             "url": null_str,
             "source": null_str,
@@ -127,8 +127,7 @@ def synthesize_wins(df: DataFrame) -> DataFrame:
             "winning_sign": F.lit("win"),
             "value": F.col("hammer"),
         }
-    )
-    return df.unionByName(synthetic.select(*df.columns))
+    ).select(*columns)
 
 
 def commissions(df: DataFrame, fee_rate: str) -> DataFrame:
@@ -147,6 +146,8 @@ def commissions(df: DataFrame, fee_rate: str) -> DataFrame:
 
 
 def settle(attributed: DataFrame, cfg: RunConfig) -> DataFrame:
-    flagged = flag_winners(attributed)
-    kept = settle_values(drop_impossible_bids(one_win_per_user(flagged)))
-    return commissions(synthesize_wins(kept), cfg.fee_rate).select(*SETTLED_COLUMNS)
+    sold = attributed.where(F.col("hammer").isNotNull())
+    outcomes = lot_outcomes(sold)
+    kept = settle_values(drop_impossible_bids(one_win_per_user(flag_winners(sold, outcomes))))
+    settled = kept.unionByName(synthetic_wins(outcomes, kept.columns))
+    return commissions(settled, cfg.fee_rate).select(*SETTLED_COLUMNS)

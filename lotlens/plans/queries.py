@@ -283,3 +283,16 @@ def attribution_full_run(spark: SparkSession, raw_dir: str, out_dir: str | None
 
     target = out_dir or scratch_path(spark, "runs", new_version_name())
     return run_attribution(configure(spark), raw_dir, target)
+
+
+def session_user_linking(spark: SparkSession, raw_dir: str) -> DataFrame:
+    from lotlens.operators.identity import session_clusters
+
+    return session_clusters(stages(spark, raw_dir).matched)
+
+
+def learned_source_imputation(spark: SparkSession, raw_dir: str) -> DataFrame:
+    from lotlens.operators.imputation import impute_sources
+
+    st = stages(spark, raw_dir)
+    return impute_sources(st.reconciled.where(F.col("url").isNotNull()), st.cfg)
