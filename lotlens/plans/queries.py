@@ -296,3 +296,13 @@ def learned_source_imputation(spark: SparkSession, raw_dir: str) -> DataFrame:
 
     st = stages(spark, raw_dir)
     return impute_sources(st.reconciled.where(F.col("url").isNotNull()), st.cfg)
+
+
+def monthly_incremental_refresh(spark: SparkSession, raw_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Rebuild the newest auction month into month-partitioned attributed and settled tables."""
+    from lotlens.functions.plan import scratch_path
+    from lotlens.plans.refresh import refresh_newest_month
+    from lotlens.sources.store import new_version_name
+
+    target = table_dir or scratch_path(spark, "refresh", new_version_name())
+    return refresh_newest_month(configure(spark), raw_dir, target)

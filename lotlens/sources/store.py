@@ -60,3 +60,26 @@ def read_latest(spark: SparkSession, table_dir: str) -> DataFrame:
     if path is None:
         raise FileNotFoundError(f"no complete version under {table_dir}")
     return spark.read.parquet(path)
+
+
+def write_partition_version(df: DataFrame, table_dir: str, partition: str, value: str) -> str:
+    """Write ``df`` as a new version of one partition (``<table>/<partition>=<value>/<version>``)."""
+    return write_version(df, f"{table_dir.rstrip('/')}/{partition}={value}")
+
+
+def read_partitions_latest(spark: SparkSession, table_dir: str, partition: str) -> DataFrame | None:
+    """The latest complete version of every partition of a table, as one DataFrame."""
+    fs, hpath = _fs(spark, table_dir)
+    if not fs.exists(hpath):
+        return None
+    prefix = f"{partition}="
+    paths = []
+    for st in fs.listStatus(hpath):
+        name = st.getPath().getName()
+        if st.isDirectory() and name.startswith(prefix):
+            latest = latest_version(spark, f"{table_dir.rstrip('/')}/{name}")
+            if latest:
+                paths.append(latest)
+    if not paths:
+        return None
+    return spark.read.parquet(*paths)
