@@ -64,6 +64,9 @@ def refresh_months(spark: SparkSession, raw_dir: str, table_dir: str, months: li
     Returns (table_name, month, row_count) for what was written.
     """
     configure(spark)
+    schema = "table_name string, month string, row_count bigint"
+    if not months:
+        return spark.createDataFrame([], schema)
     st = Stages(spark, raw_dir, cfg)
     base = table_dir.rstrip("/")
     reconciled = {}
@@ -82,7 +85,7 @@ def refresh_months(spark: SparkSession, raw_dir: str, table_dir: str, months: li
         for name, df in (("attributed_bids", attributed), ("settled_bids", settled)):
             path = store.write_partition_version(df, f"{base}/{name}", "month", month)
             summary.append((name, month, spark.read.parquet(path).count()))
-    return spark.createDataFrame(summary, "table_name string, month string, row_count bigint")
+    return spark.createDataFrame(summary, schema)
 
 
 def newest_month(spark: SparkSession, raw_dir: str, cfg: RunConfig = DEFAULT) -> str | None:
