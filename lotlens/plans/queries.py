@@ -306,3 +306,9 @@ def monthly_incremental_refresh(spark: SparkSession, raw_dir: str, table_dir: st
 
     target = table_dir or scratch_path(spark, "refresh", new_version_name())
     return refresh_newest_month(configure(spark), raw_dir, target)
+
+
+def funnel_by_house(spark: SparkSession, raw_dir: str) -> DataFrame:
+    from lotlens.plans.by_house import funnel_by_house as run
+
+    return run(spark, raw_dir)
