@@ -39,26 +39,25 @@ def bid_events(events: DataFrame) -> DataFrame:
     )
 
 
-def backfill_key(df: DataFrame, key: str, by: str) -> DataFrame:
+def backfill_key(df: DataFrame, key: str, by: str, salt_buckets: int = 64) -> DataFrame:
     """Fill a NULL ``key`` with the smallest non-NULL ``key`` among rows sharing ``by``.
 
     All rows with a NULL ``by`` form one group. The per-group minimum is a partial
-    aggregate (so a hot group is reduced map-side), and only the rows that need it
-    are joined back. The NULL group's minimum is one row and is broadcast, so NULL
-    labels never pile into one join partition.
+    aggregate, so a hot group is reduced map-side. It is joined back on (``by``,
+    salt): rows that need it carry salt 0; all others get a spread salt and never
+    match, so one busy label does not pile into one join task. The NULL group's
+    minimum is a single row, attached by broadcast. The input is read twice: once
+    for the minima and once for the join.
     """
     groups = df.where(F.col(key).isNotNull()).groupBy(by).agg(F.min(key).alias("_fill"))
-    keyed = groups.where(F.col(by).isNotNull())
-    null_group = F.broadcast(groups.where(F.col(by).isNull()).select(F.col("_fill").alias("_fill_null")))
-    missing = df.where(F.col(key).isNull())
-    with_label = missing.where(F.col(by).isNotNull()).join(keyed, by, "left")
-    without_label = (
-        missing.where(F.col(by).isNull())
-        .join(null_group, how="left")
-        .withColumnRenamed("_fill_null", "_fill")
-    )
-    filled = with_label.unionByName(without_label).withColumn(key, F.col("_fill")).drop("_fill")
-    return df.where(F.col(key).isNotNull()).unionByName(filled.select(*df.columns))
+    keyed = groups.where(F.col(by).isNotNull()).select(by, F.lit(0).cast("bigint").alias("_salt"), "_fill")
+    null_fill = F.broadcast(groups.where(F.col(by).isNull()).select(F.col("_fill").alias("_null_fill")))
+    needs = F.col(key).isNull() & F.col(by).isNotNull()
+    spread = 1 + F.pmod(F.xxhash64(*df.columns), F.lit(salt_buckets))
+    salted = df.withColumn("_salt", F.when(needs, F.lit(0).cast("bigint")).otherwise(spread))
+    joined = salted.join(keyed, [by, "_salt"], "left").join(null_fill, how="left")
+    filled = F.coalesce(F.col(key), F.when(F.col(by).isNull(), F.col("_null_fill")).otherwise(F.col("_fill")))
+    return joined.withColumn(key, filled).select(*df.columns)
 
 
 def extract_tracked_bids(events: DataFrame, cfg: RunConfig) -> DataFrame:
@@ -66,12 +65,11 @@ def extract_tracked_bids(events: DataFrame, cfg: RunConfig) -> DataFrame:
     p = cfg.bid_period
     bids = bid_events(
         events.where((F.col("program_id") == cfg.program_id) & in_period("event_ts", p.start, p.end))
-    ).withColumn("lot_id", url_digits_id("url"))
-    bids = backfill_key(bids, "lot_id", "label")
-    return bids.select(
-        "program_id", "lot_id", "url", "category", "action", "label", "value",
+    ).select(
+        "program_id", url_digits_id("url").alias("lot_id"), "url", "category", "action", "label", "value",
         "currency", "source", "session_id", "event_ts",
     )
+    return backfill_key(bids, "lot_id", "label")
 
 
 def url_lot_ids(urls: DataFrame) -> DataFrame:

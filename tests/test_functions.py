@@ -63,3 +63,14 @@ def test_empty_percentiles_are_null(spark):
     row = exact_percentiles(df, "v", [0.5], ["p"]).first()
     assert row is None or row["p"] is None
     assert F is not None
+
+
+def test_backfill_key_fills_from_same_label(spark):
+    from lotlens.operators.extract import backfill_key
+
+    rows = [("a", 5), ("a", None), ("a", 3), ("b", None), (None, 9), (None, None), (None, 4)]
+    df = spark.createDataFrame(rows, "label string, lot_id long")
+    got = sorted(backfill_key(df, "lot_id", "label").collect(), key=lambda r: (str(r[0]), str(r[1])))
+    assert sorted(((r[0], r[1]) for r in got), key=str) == sorted(
+        [("a", 5), ("a", 3), ("a", 3), ("b", None), (None, 9), (None, 4), (None, 4)], key=str
+    )
