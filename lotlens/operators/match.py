@@ -38,6 +38,9 @@ def best_candidates(bids: DataFrame, ledger: DataFrame, cfg: RunConfig) -> DataF
     Columns: lot_id, value, ledger_id, user_id, bid_type, gap_seconds, is_strict.
     """
     left = bids.where(F.col("value").isNotNull()).select(*BID_KEY, "event_ts")
+    # Tracked rows are unique per (lot, amount) (clean bids keep one per pair and
+    # lot results one row per lot), so the pair alone identifies the bid; grouping
+    # on it keeps the join back on the same partitioning as the candidate join.
     right = ledger.select(
         "lot_id", F.col("bid_amount").alias("value"), "ledger_id", "user_id", "bid_type", "bid_time"
     )
@@ -51,11 +54,10 @@ def best_candidates(bids: DataFrame, ledger: DataFrame, cfg: RunConfig) -> DataF
         F.struct(rank, F.col("ledger_id").cast("string")),
     )
     return (
-        pairs.groupBy(*BID_KEY, "event_ts")
+        pairs.groupBy(*BID_KEY)
         .agg(chosen.alias("_c"))
         .select(
             *BID_KEY,
-            "event_ts",
             F.col("_c.ledger_id").alias("ledger_id"),
             F.col("_c.user_id").alias("user_id"),
             F.col("_c.bid_type").alias("bid_type"),
@@ -69,7 +71,7 @@ def match_tracked(lot_bids: DataFrame, ledger: DataFrame, cfg: RunConfig) -> Dat
     """Tracked lot rows with their chosen ledger bid (NULL if none) and match type."""
     bids = tracked_rows(lot_bids)
     picks = best_candidates(bids, ledger, cfg)
-    matched = bids.join(picks, [*BID_KEY, "event_ts"], "left")
+    matched = bids.join(picks, BID_KEY, "left")
     match_type = (
         F.when(F.col("is_strict").isNull(), "unmatched")
         .when(F.col("is_strict"), "strict")
