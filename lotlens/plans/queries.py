@@ -312,3 +312,8 @@ def funnel_by_house(spark: SparkSession, raw_dir: str) -> DataFrame:
     from lotlens.plans.by_house import funnel_by_house as run
 
     return run(spark, raw_dir)
+
+
+def uplift_by_tier(spark: SparkSession, raw_dir: str) -> DataFrame:
+    st = stages(spark, raw_dir)
+    return funnel.uplift_by_tier(st.lot_uplift, st.cfg)

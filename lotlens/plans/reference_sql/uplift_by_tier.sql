@@ -1,0 +1,7 @@
+-- uplift_by_tier
+SELECT price_tier, tier_order, COALESCE(winner_source, 'uncertain') AS channel, count(*) AS lots,
+  count(uplift) AS lots_with_uplift, CAST(COALESCE(sum(uplift), 0) AS BIGINT) AS total_uplift,
+  avg(uplift) AS avg_uplift, count(*) FILTER (WHERE is_focal_win) AS focal_wins
+FROM lot_uplift
+WHERE month BETWEEN '2025-01' AND '2025-12' AND month NOT IN ('2025-06', '2025-07')
+GROUP BY 1, 2, 3
