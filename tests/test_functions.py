@@ -1,7 +1,5 @@
 """Column functions on the edge cases the pipeline depends on."""
 
-from pyspark.sql import functions as F
-
 from lotlens.functions.columns import round_ratio, url_digits_id, url_last_segment, whole_amount
 from lotlens.functions.quantiles import approx_percentiles, exact_percentiles
 
@@ -62,7 +60,6 @@ def test_empty_percentiles_are_null(spark):
     df = spark.createDataFrame([], "v long")
     row = exact_percentiles(df, "v", [0.5], ["p"]).first()
     assert row is None or row["p"] is None
-    assert F is not None
 
 
 def test_backfill_key_fills_from_same_label(spark):

@@ -99,7 +99,7 @@ def test_full_run_resumes_and_is_stable(spark, sf0001):
     assert len(full) == 16 and full["clean_bids"] == first["clean_bids"]
     st = Stages(spark, sf0001)
     assert full["attributed_bids"] == st.attributed_bids.count()
-    assert full["channel_funnel"] == 64 or full["channel_funnel"] % 16 == 0
+    assert full["channel_funnel"] % 16 == 0
 
 
 def test_month_by_month_equals_full_run(spark, sf001):
