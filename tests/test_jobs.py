@@ -112,3 +112,13 @@ def test_month_by_month_equals_full_run(spark, sf001):
     full = st.settled_bids
     built = built.select(*full.columns)
     assert built.exceptAll(full).count() == 0 and full.exceptAll(built).count() == 0
+
+
+def test_funnel_by_house_matches_single_house_run(spark, sf0001):
+    by_house = queries.funnel_by_house(spark, sf0001)
+    counts = {r["house_id"]: r["count"] for r in by_house.groupBy("house_id").count().collect()}
+    assert counts and all(n % 16 == 0 for n in counts.values())
+    if 4410 in counts:
+        mine = by_house.where(F.col("house_id") == 4410).drop("house_id", "program_id")
+        single = queries.channel_funnel(spark, sf0001)
+        assert mine.exceptAll(single).count() == 0 and single.exceptAll(mine).count() == 0
