@@ -50,6 +50,14 @@ class RunConfig:
     default_currency: str = "SEK"
     # Number of salt buckets used to spread a hot grouping key.
     salt_buckets: int = 32
+    # Several houses in one run: (programme, house id) pairs. Empty means the one
+    # house above. With several houses every per-house grouping also keys on
+    # the ``scope_house`` column.
+    houses: tuple[tuple[str, int], ...] = ()
+
+    @property
+    def scope(self) -> list[str]:
+        return ["scope_house"] if self.houses else []
 
     def for_house(self, program_id: str, house_id: int) -> "RunConfig":
         return replace(self, program_id=program_id, house_id=house_id)

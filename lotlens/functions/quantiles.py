@@ -32,56 +32,62 @@ def _needed_rank(q: float) -> tuple[int, int]:
 
 
 def exact_percentiles(values: DataFrame, column: str, fractions: list[float], names: list[str],
-                      accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
-    """One row: ``names[i]`` = exact discrete percentile ``fractions[i]`` of ``column``.
+                      accuracy: int = DEFAULT_ACCURACY, group: list[str] | None = None) -> DataFrame:
+    """``names[i]`` = exact discrete percentile ``fractions[i]`` of ``column``.
 
-    NULL values are ignored; all results are NULL when no value is present. The
-    values are read twice: once for the sketch, once for the exact counts.
+    One row overall, or one row per ``group`` (for example per house). NULL values
+    are ignored; without a group, all results are NULL when no value is present.
+    The values are read twice: once for the sketch, once for the exact counts.
     """
-    vals = values.select(F.col(column).alias("v")).where(F.col("v").isNotNull())
+    group = list(group or [])
+    vals = values.select(*group, F.col(column).alias("v")).where(F.col("v").isNotNull())
     margin = 3.0 / accuracy
     probes = []
     for q in fractions:
         probes += [max(0.0, q - margin), min(1.0, q + margin)]
-    sketch = vals.agg(F.count("*").alias("n"), F.percentile_approx("v", probes, accuracy).alias("b"))
+    sketch = vals.groupBy(*group).agg(F.count("*").alias("n"), F.percentile_approx("v", probes, accuracy).alias("b"))
     ranks = []
     for q in fractions:
         num, den = _needed_rank(q)
         # Smallest rank k with k >= q * n, in integer arithmetic.
         ranks.append(F.call_function("div", F.col("n") * num + (den - 1), F.lit(den)))
-    bounds = F.broadcast(
-        sketch.select(
-            F.array(*[
-                F.struct(F.lit(i).alias("i"), F.col("b")[2 * i].alias("lo"), F.col("b")[2 * i + 1].alias("hi"), k.alias("k"))
-                for i, k in enumerate(ranks)
-            ]).alias("probes")
-        )
+    bounds = sketch.select(
+        *group,
+        F.array(*[
+            F.struct(F.lit(i).alias("i"), F.col("b")[2 * i].alias("lo"), F.col("b")[2 * i + 1].alias("hi"), k.alias("k"))
+            for i, k in enumerate(ranks)
+        ]).alias("probes"),
     )
+    # One row overall, or one per group: the group count bounds its size.
+    joined = vals.join(F.broadcast(bounds), group) if group else vals.crossJoin(F.broadcast(bounds))
     # Per probe: every value below the bracket folds into one "below" row; values
     # inside the bracket keep their own rows; values above it are dropped.
-    per_probe = vals.crossJoin(bounds).select("v", F.explode("probes").alias("p"))
+    per_probe = joined.select(*group, "v", F.explode("probes").alias("p"))
     per_probe = per_probe.where(F.col("v") <= F.col("p.hi")).select(
+        *group,
         F.col("p.i").alias("i"),
         F.col("p.k").alias("k"),
         (F.col("v") < F.col("p.lo")).alias("below"),
         F.when(F.col("v") >= F.col("p.lo"), F.col("v")).alias("v"),
     )
-    counts = per_probe.groupBy("i", "k", "below", "v").agg(F.count("*").alias("c"))
-    order = Window.partitionBy("i").orderBy(F.col("below").desc(), F.col("v").asc()).rowsBetween(
+    counts = per_probe.groupBy(*group, "i", "k", "below", "v").agg(F.count("*").alias("c"))
+    order = Window.partitionBy(*group, "i").orderBy(F.col("below").desc(), F.col("v").asc()).rowsBetween(
         Window.unboundedPreceding, 0
     )
     crossing = (
         counts.withColumn("cum", F.sum("c").over(order))
         .where(~F.col("below") & (F.col("cum") >= F.col("k")))
-        .groupBy("i")
+        .groupBy(*group, "i")
         .agg(F.min("v").alias("v"))
     )
-    row = crossing.agg(F.map_from_entries(F.collect_list(F.struct("i", "v"))).alias("m"))
-    return row.select(*[F.try_element_at("m", F.lit(i)).alias(name) for i, name in enumerate(names)])
+    entries = F.map_from_entries(F.collect_list(F.struct("i", "v"))).alias("m")
+    row = crossing.groupBy(*group).agg(entries) if group else crossing.agg(entries)
+    return row.select(*group, *[F.try_element_at("m", F.lit(i)).alias(name) for i, name in enumerate(names)])
 
 
 def approx_percentiles(values: DataFrame, column: str, fractions: list[float], names: list[str],
-                       accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
-    """One row of sketch-based percentiles; each is an observed value within ``n / accuracy`` ranks."""
-    agg = values.agg(F.percentile_approx(column, list(fractions), accuracy).alias("_p"))
-    return agg.select(*[F.col("_p")[i].alias(n) for i, n in enumerate(names)])
+                       accuracy: int = DEFAULT_ACCURACY, group: list[str] | None = None) -> DataFrame:
+    """Sketch-based percentiles (overall or per group); each is an observed value within ``n / accuracy`` ranks."""
+    group = list(group or [])
+    agg = values.groupBy(*group).agg(F.percentile_approx(column, list(fractions), accuracy).alias("_p"))
+    return agg.select(*group, *[F.col("_p")[i].alias(n) for i, n in enumerate(names)])

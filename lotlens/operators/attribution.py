@@ -23,7 +23,7 @@ def majority_source(matched: DataFrame, cfg: RunConfig) -> DataFrame:
     """
     rows = matched.where(F.col("user_id").isNotNull() & F.col("source").isNotNull())
     earliest = F.min_by(F.col("source"), F.struct("event_ts", "lot_id", "value"))
-    agg = rows.groupBy("user_id").agg(
+    agg = rows.groupBy(*cfg.scope, "user_id").agg(
         F.count_if(F.col("source") == cfg.focal_source).alias("n_focal"),
         F.count_if(F.col("source") == cfg.other_source).alias("n_other"),
         earliest.alias("_earliest"),
@@ -33,10 +33,10 @@ def majority_source(matched: DataFrame, cfg: RunConfig) -> DataFrame:
         .when(F.col("n_other") > F.col("n_focal"), F.lit(cfg.other_source))
         .otherwise(F.col("_earliest"))
     )
-    return agg.select("user_id", "n_focal", "n_other", inferred.alias("inferred_source"))
+    return agg.select(*cfg.scope, "user_id", "n_focal", "n_other", inferred.alias("inferred_source"))
 
 
-def impute_source(df: DataFrame, majority: DataFrame, salt_buckets: int = 64) -> DataFrame:
+def impute_source(df: DataFrame, majority: DataFrame, salt_buckets: int = 64, scope: list[str] | None = None) -> DataFrame:
     """Fill NULL sources from the user's usual channel; unknown users stay NULL.
 
     One join on (user, salt): rows that need a lookup carry salt 0 and meet the
@@ -47,8 +47,11 @@ def impute_source(df: DataFrame, majority: DataFrame, salt_buckets: int = 64) ->
     needs = F.col("source").isNull() & F.col("user_id").isNotNull()
     spread = 1 + F.pmod(F.xxhash64("lot_id", "value", "event_ts", "session_id"), F.lit(salt_buckets))
     left = df.withColumn("_salt", F.when(needs, F.lit(0).cast("bigint")).otherwise(spread))
-    lookup = majority.select("user_id", F.lit(0).cast("bigint").alias("_salt"), F.col("inferred_source").alias("_inferred"))
-    joined = left.join(lookup, ["user_id", "_salt"], "left")
+    scope = list(scope or [])
+    lookup = majority.select(
+        *scope, "user_id", F.lit(0).cast("bigint").alias("_salt"), F.col("inferred_source").alias("_inferred")
+    )
+    joined = left.join(lookup, [*scope, "user_id", "_salt"], "left")
     return joined.withColumn("source", F.coalesce("source", "_inferred")).select(*df.columns)
 
 
@@ -83,4 +86,5 @@ ATTRIBUTED_COLUMNS = [
 def attribute(reconciled: DataFrame, cfg: RunConfig) -> DataFrame:
     """Impute then apply first touch, keeping one row per reconciled row."""
     majority = majority_source(reconciled.where(F.col("is_matched")), cfg)
-    return first_touch(impute_source(reconciled, majority), cfg).select(*ATTRIBUTED_COLUMNS)
+    imputed = impute_source(reconciled, majority, scope=cfg.scope)
+    return first_touch(imputed, cfg).select(*cfg.scope, *ATTRIBUTED_COLUMNS)

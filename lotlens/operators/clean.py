@@ -33,25 +33,28 @@ def top_per_group(df: DataFrame, keys: list[str], order: list, *, largest: bool,
     return df.groupBy(*keys).agg(pick.alias("_top")).select(*keys, *[F.col(f"_top.{c}").alias(c) for c in columns])
 
 
-def merge_latest(archive: DataFrame, live: DataFrame) -> DataFrame:
-    """Pool both stores and keep the latest listing per lot key.
+def merge_latest(archive: DataFrame, live: DataFrame, scope: list[str] | None = None) -> DataFrame:
+    """Pool both stores and keep the latest listing per lot key (per ``scope``, if given).
 
     Order: latest ``created``; then latest ``updated`` (NULL last); then larger
     ``listing_id``; then the live store before the archive.
     """
-    pooled = archive.select(*CATALOG_COLUMNS).unionByName(live.select(*CATALOG_COLUMNS))
+    scope = list(scope or [])
+    cols = [*scope, *CATALOG_COLUMNS]
+    pooled = archive.select(*cols).unionByName(live.select(*cols))
     pooled = pooled.withColumn("_store_rank", F.when(F.col("store") == "live", 1).otherwise(0))
-    cols = [c for c in CATALOG_COLUMNS if c != "lot_key"]
+    payload = [c for c in CATALOG_COLUMNS if c != "lot_key"]
     merged = top_per_group(
-        pooled, ["lot_key"], ["created", "updated", "listing_id", "_store_rank"], largest=True, columns=cols
+        pooled, [*scope, "lot_key"], ["created", "updated", "listing_id", "_store_rank"], largest=True, columns=payload
     )
-    return merged.select(*CATALOG_COLUMNS)
+    return merged.select(*cols)
 
 
 def catalog_lots(archive: DataFrame, live: DataFrame, categories: DataFrame, cfg: RunConfig) -> DataFrame:
     return merge_latest(
         catalog_store(archive, categories, cfg, "archive"),
         catalog_store(live, categories, cfg, "live"),
+        cfg.scope,
     )
 
 
@@ -61,45 +64,50 @@ CLEAN_COLUMNS = [
 ]
 
 
-def dedup_earliest(bids: DataFrame) -> DataFrame:
+def dedup_earliest(bids: DataFrame, scope: list[str] | None = None) -> DataFrame:
     """Earliest event per (lot, amount), whoever placed it.
 
     NULL lot ids and NULL amounts each form one group. Ties go to the smaller
     session, then source, then URL, NULLs first.
     """
     return top_per_group(
-        bids, ["lot_id", "value"], ["event_ts", "session_id", "source", "url"], largest=False
+        bids, [*(scope or []), "lot_id", "value"], ["event_ts", "session_id", "source", "url"], largest=False
     )
 
 
-def enrich_bids(bids: DataFrame, catalog: DataFrame, houses: DataFrame) -> DataFrame:
+def enrich_bids(bids: DataFrame, catalog: DataFrame, houses: DataFrame, scope: list[str] | None = None) -> DataFrame:
     """Add house id and category by lot, house name and client flag by programme.
 
     The catalogue is keyed by text, so the lot id is compared as decimal text. The
     house list is a small dimension; Spark broadcasts it while its size allows.
     """
-    lots = catalog.select(F.col("lot_key"), F.col("house_id"), F.col("category_name"))
+    scope = list(scope or [])
+    lots = catalog.select(*[F.col(c).alias(f"_cat_{c}") for c in scope], "lot_key", "house_id", "category_name")
     dim = houses.where(F.col("house_id").isNotNull()).select(
         F.col("house_id").alias("_house_key"), "house_name", "is_client"
     )
+    on = bids["lot_id"].cast("string") == lots["lot_key"]
+    for c in scope:
+        on = on & (bids[c] == lots[f"_cat_{c}"])
     return (
-        bids.join(lots, bids["lot_id"].cast("string") == lots["lot_key"], "left")
-        .drop("lot_key")
+        bids.join(lots, on, "left")
+        .drop("lot_key", *[f"_cat_{c}" for c in scope])
         .join(dim, F.col("program_id").try_cast("bigint") == F.col("_house_key"), "left")
         .drop("_house_key")
     )
 
 
-def clean_bids(tracked: DataFrame, catalog: DataFrame, houses: DataFrame) -> DataFrame:
+def clean_bids(tracked: DataFrame, catalog: DataFrame, houses: DataFrame, scope: list[str] | None = None) -> DataFrame:
     """Parse amounts, keep the earliest event per (lot, amount), then enrich.
 
     Enrichment is a row-local lookup on unique keys, so deduplicating first gives
     the same rows while joining far fewer of them.
     """
+    scope = list(scope or [])
     parsed = tracked.withColumn("value", whole_amount("value")).select(
-        "program_id", "lot_id", "url", "value", "currency", "source", "session_id", "event_ts"
+        *scope, "program_id", "lot_id", "url", "value", "currency", "source", "session_id", "event_ts"
     )
-    return enrich_bids(dedup_earliest(parsed), catalog, houses).select(*CLEAN_COLUMNS)
+    return enrich_bids(dedup_earliest(parsed, scope), catalog, houses, scope).select(*scope, *CLEAN_COLUMNS)
 
 
 LOT_RESULT_COLUMNS = [
@@ -109,15 +117,17 @@ LOT_RESULT_COLUMNS = [
 BID_COLUMNS = ["house_id", "is_client", "url", "category_name", "value", "currency", "source", "session_id", "event_ts"]
 
 
-def attach_bids(lot_results: DataFrame, clean: DataFrame) -> DataFrame:
+def attach_bids(lot_results: DataFrame, clean: DataFrame, scope: list[str] | None = None) -> DataFrame:
     """One row per clean bid per known lot, plus sold lots without tracked bids.
 
-    A row stays if it has a session or its lot has a hammer; bids on unknown lots drop.
+    A row stays if it has a session or its lot has a hammer; bids on unknown lots
+    drop. With a scope, a bid attaches only to lots of its own house.
     """
-    bids = clean.where(F.col("lot_id").isNotNull()).select("lot_id", *BID_COLUMNS)
+    scope = list(scope or [])
+    bids = clean.where(F.col("lot_id").isNotNull()).select(*scope, "lot_id", *BID_COLUMNS)
     return (
-        lot_results.select(*LOT_RESULT_COLUMNS)
-        .join(bids, "lot_id", "left")
+        lot_results.select(*scope, *LOT_RESULT_COLUMNS)
+        .join(bids, [*scope, "lot_id"], "left")
         .where(F.col("session_id").isNotNull() | F.col("hammer").isNotNull())
-        .select(*LOT_RESULT_COLUMNS, *BID_COLUMNS)
+        .select(*scope, *LOT_RESULT_COLUMNS, *BID_COLUMNS)
     )

@@ -13,23 +13,37 @@ from lotlens.config import RunConfig
 from lotlens.functions.columns import in_period, is_blank, month_of, url_digits_id, url_last_segment
 
 
+def of_programme(df: DataFrame, cfg: RunConfig) -> DataFrame:
+    """Rows of the analysed programme, or of every configured programme with its house as scope."""
+    if not cfg.houses:
+        return df.where(F.col("program_id") == cfg.program_id)
+    programmes = df.sparkSession.createDataFrame(list(cfg.houses), "program_id string, scope_house bigint")
+    return df.join(F.broadcast(programmes), "program_id", "inner")
+
+
+def of_house(df: DataFrame, cfg: RunConfig, column: str = "house_id") -> DataFrame:
+    """Rows of the analysed house, or of every configured house with its id as scope."""
+    if not cfg.houses:
+        return df.where(F.col(column) == cfg.house_id)
+    ids = [h for _, h in cfg.houses]
+    return df.where(F.col(column).isin(ids)).withColumn("scope_house", F.col(column))
+
+
 def extract_clicks(clicks: DataFrame, cfg: RunConfig) -> DataFrame:
     """The house's clicks in the report period; repeated rows are kept."""
     p = cfg.report_period
-    return clicks.where(
-        (F.col("program_id") == cfg.program_id) & in_period("click_ts", p.start, p.end)
-    ).select("program_id", "url", "client_ip", "dimension1", "click_ts")
+    return of_programme(clicks.where(in_period("click_ts", p.start, p.end)), cfg).select(
+        *cfg.scope, "program_id", "url", "client_ip", "dimension1", "click_ts"
+    )
 
 
 def extract_registrations(events: DataFrame, cfg: RunConfig) -> DataFrame:
     """Completed registrations of the house in the report period (late arrivals count)."""
     p = cfg.report_period
-    return events.where(
-        (F.col("program_id") == cfg.program_id)
-        & (F.col("category") == "registration")
-        & (F.col("action") == "completed")
-        & in_period("event_ts", p.start, p.end)
-    ).select("program_id", "category", "action", "source", "session_id", "event_ts")
+    rows = events.where(
+        (F.col("category") == "registration") & (F.col("action") == "completed") & in_period("event_ts", p.start, p.end)
+    )
+    return of_programme(rows, cfg).select(*cfg.scope, "program_id", "category", "action", "source", "session_id", "event_ts")
 
 
 def bid_events(events: DataFrame) -> DataFrame:
@@ -63,13 +77,15 @@ def backfill_key(df: DataFrame, key: str, by: str, salt_buckets: int = 64) -> Da
 def extract_tracked_bids(events: DataFrame, cfg: RunConfig) -> DataFrame:
     """The house's tracked bids with a lot id recovered from the URL or the label."""
     p = cfg.bid_period
-    bids = bid_events(
-        events.where((F.col("program_id") == cfg.program_id) & in_period("event_ts", p.start, p.end))
-    ).select(
-        "program_id", url_digits_id("url").alias("lot_id"), "url", "category", "action", "label", "value",
+    bids = of_programme(bid_events(events.where(in_period("event_ts", p.start, p.end))), cfg).select(
+        *cfg.scope, "program_id", url_digits_id("url").alias("lot_id"), "url", "category", "action", "label", "value",
         "currency", "source", "session_id", "event_ts",
     )
-    return backfill_key(bids, "lot_id", "label")
+    if not cfg.houses:
+        return backfill_key(bids, "lot_id", "label")
+    # Labels group within a house; each house's NULL labels form that house's own group.
+    group = F.concat_ws("|", F.col("scope_house").cast("string"), F.coalesce(F.concat(F.lit("="), "label"), F.lit("")))
+    return backfill_key(bids.withColumn("_label_group", group), "lot_id", "_label_group").drop("_label_group")
 
 
 def url_lot_ids(urls: DataFrame) -> DataFrame:
@@ -87,7 +103,7 @@ def catalog_store(lots: DataFrame, categories: DataFrame, cfg: RunConfig, store:
     p = cfg.archive_period if store == "archive" else cfg.live_period
     names = categories.select("category_id", F.col("name").alias("category_name"))
     return (
-        lots.where((F.col("house_id") == cfg.house_id) & in_period("created", p.start, p.end))
+        of_house(lots.where(in_period("created", p.start, p.end)), cfg)
         .withColumn("store", F.lit(store))
         .withColumn("lot_key", url_last_segment("url"))
         .join(names, "category_id", "left")
@@ -106,7 +122,7 @@ def opening_prices(audit_log: DataFrame) -> DataFrame:
 def house_auctions(auctions: DataFrame, cfg: RunConfig) -> DataFrame:
     """Auctions of the house ending in the report period."""
     p = cfg.report_period
-    return auctions.where((F.col("house_id") == cfg.house_id) & in_period("end_date", p.start, p.end))
+    return of_house(auctions.where(in_period("end_date", p.start, p.end)), cfg)
 
 
 def extract_lot_results(
@@ -121,7 +137,7 @@ def extract_lot_results(
 
     The audit log is reduced to one row per lot before it is joined.
     """
-    sessions = house_auctions(auctions, cfg).select("auction_id", "start_date", "end_date")
+    sessions = house_auctions(auctions, cfg).select(*cfg.scope, "auction_id", "start_date", "end_date")
     lots = inventory.select("lot_id", "auction_id", "category_id", F.col("end_date").alias("lot_end_date"))
     names = categories.select("category_id", F.col("name").alias("house_category"))
     opening = opening_prices(audit_log).select("lot_id", F.col("opening_price").alias("_logged_open"))
@@ -139,6 +155,7 @@ def extract_lot_results(
         F.round(F.coalesce(F.col("_logged_open"), F.col("amount")), 0).cast("bigint"),
     )
     return joined.select(
+        *cfg.scope,
         "auction_id",
         "start_date",
         "end_date",
@@ -157,10 +174,11 @@ def extract_lot_results(
 
 def extract_ledger_bids(auctions: DataFrame, inventory: DataFrame, entered: DataFrame, cfg: RunConfig) -> DataFrame:
     """Back-office bids with a bid time on lots of the house's auctions in the period."""
-    sessions = house_auctions(auctions, cfg).select("auction_id", "end_date")
+    sessions = house_auctions(auctions, cfg).select(*cfg.scope, "auction_id", "end_date")
     lots = inventory.select("lot_id", "auction_id").join(sessions, "auction_id", "inner")
     bids = entered.where(F.col("bid_time").isNotNull())
     return bids.join(lots, "lot_id", "inner").select(
+        *cfg.scope,
         "auction_id",
         "end_date",
         "lot_id",

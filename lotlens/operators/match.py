@@ -117,7 +117,7 @@ def fill_untracked_sales(lot_bids: DataFrame, cfg: RunConfig) -> DataFrame:
             "value": F.col("hammer"),
             "ledger_id": F.col("winning_bid_id"),
             "user_id": F.col("winner_id"),
-            "house_id": F.lit(cfg.house_id).cast("bigint"),
+            "house_id": (F.col("scope_house") if cfg.houses else F.lit(cfg.house_id)).cast("bigint"),
             "is_client": F.lit(True),
             "currency": F.lit(cfg.default_currency),
             "source": null_str,

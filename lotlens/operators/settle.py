@@ -38,7 +38,7 @@ LOT_COLUMNS = [
 ]
 
 
-def lot_outcomes(sold: DataFrame) -> DataFrame:
+def lot_outcomes(sold: DataFrame, scope: list[str] | None = None) -> DataFrame:
     """Per sold lot: whether rule 1 applies, and the synthetic win it needs, if any.
 
     A lot needs a synthetic win when rule 1 does not apply and every value is below
@@ -47,7 +47,7 @@ def lot_outcomes(sold: DataFrame) -> DataFrame:
     decided before them, in the same aggregate that finds rule-1 lots.
     """
     top = F.max_by(
-        F.struct(*[F.col(c) for c in LOT_COLUMNS]),
+        F.struct(*[F.col(c) for c in [*(scope or []), *LOT_COLUMNS]]),
         F.struct(F.col("value"), _earlier_first("event_ts", F.unix_micros), _earlier_first("ledger_id", lambda c: c)),
     )
     agg = sold.groupBy("lot_id").agg(
@@ -107,11 +107,12 @@ def _earlier_first(name: str, as_long) -> Column:
     return F.when(F.col(name).isNull(), F.lit(2**63 - 1)).otherwise(F.negative(as_long(F.col(name))))
 
 
-def synthetic_wins(outcomes: DataFrame, columns: list[str]) -> DataFrame:
+def synthetic_wins(outcomes: DataFrame, columns: list[str], scope: list[str] | None = None) -> DataFrame:
     """Rule 3 rows: lot columns from the lot's top-value row (ties: earlier event, then
     lower ledger id); bid columns NULL; the winner and bid id from the sale record."""
     null_str, null_long = F.lit(None).cast("string"), F.lit(None).cast("bigint")
-    rows = outcomes.where(F.col("_needs_synthetic")).select("lot_id", *[F.col(f"_top.{c}").alias(c) for c in LOT_COLUMNS])
+    lot_cols = [*(scope or []), *LOT_COLUMNS]
+    rows = outcomes.where(F.col("_needs_synthetic")).select("lot_id", *[F.col(f"_top.{c}").alias(c) for c in lot_cols])
     return rows.withColumns(
         {
             "url": null_str,
@@ -147,7 +148,7 @@ def commissions(df: DataFrame, fee_rate: str) -> DataFrame:
 
 def settle(attributed: DataFrame, cfg: RunConfig) -> DataFrame:
     sold = attributed.where(F.col("hammer").isNotNull())
-    outcomes = lot_outcomes(sold)
+    outcomes = lot_outcomes(sold, cfg.scope)
     kept = settle_values(drop_impossible_bids(one_win_per_user(flag_winners(sold, outcomes))))
-    settled = kept.unionByName(synthetic_wins(outcomes, kept.columns))
-    return commissions(settled, cfg.fee_rate).select(*SETTLED_COLUMNS)
+    settled = kept.unionByName(synthetic_wins(outcomes, kept.columns, cfg.scope))
+    return commissions(settled, cfg.fee_rate).select(*cfg.scope, *SETTLED_COLUMNS)

@@ -14,12 +14,12 @@ TIER_LABELS = ("Low", "Mid", "High")
 PERCENTILE_LABELS = ("Bottom 50%", "50% – 80%", "Top 20%")
 
 
-def lot_prices(attributed: DataFrame) -> DataFrame:
+def lot_prices(attributed: DataFrame, scope: list[str] | None = None) -> DataFrame:
     """Hammer if the lot sold, else its highest bid value; over all months.
 
     The hammer wins even when a bid is higher.
     """
-    return attributed.groupBy("lot_id").agg(
+    return attributed.groupBy(*(scope or []), "lot_id").agg(
         F.coalesce(F.max("hammer"), F.max("value")).alias("lot_price")
     )
 
@@ -27,9 +27,13 @@ def lot_prices(attributed: DataFrame) -> DataFrame:
 def tier_thresholds(prices: DataFrame, cfg: RunConfig, exact: bool = True) -> DataFrame:
     """One row: p50, p80 (actual lot prices, never interpolated), min and max price."""
     low, high = cfg.tier_cuts
-    pct = (exact_percentiles if exact else approx_percentiles)(prices, "lot_price", [low, high], ["p50", "p80"])
-    extremes = prices.agg(F.min("lot_price").alias("min_price"), F.max("lot_price").alias("max_price"))
-    return pct.crossJoin(extremes).select(
+    scope = cfg.scope
+    pick = exact_percentiles if exact else approx_percentiles
+    pct = pick(prices, "lot_price", [low, high], ["p50", "p80"], group=scope)
+    extremes = prices.groupBy(*scope).agg(F.min("lot_price").alias("min_price"), F.max("lot_price").alias("max_price"))
+    joined = extremes.join(pct, scope, "left") if scope else pct.crossJoin(extremes)
+    return joined.select(
+        *scope,
         F.col("p50").cast("bigint").alias("p50"),
         F.col("p80").cast("bigint").alias("p80"),
         F.col("min_price").cast("bigint").alias("min_price"),
@@ -37,7 +41,7 @@ def tier_thresholds(prices: DataFrame, cfg: RunConfig, exact: bool = True) -> Da
     )
 
 
-def assign_tiers(prices: DataFrame, thresholds: DataFrame) -> DataFrame:
+def assign_tiers(prices: DataFrame, thresholds: DataFrame, scope: list[str] | None = None) -> DataFrame:
     """Tier, order, range text and percentile label for each lot (NULL price is High)."""
     price = F.col("lot_price")
     low = price < F.col("p50")
@@ -49,7 +53,11 @@ def assign_tiers(prices: DataFrame, thresholds: DataFrame) -> DataFrame:
     label = (
         F.when(low, PERCENTILE_LABELS[0]).when(mid, PERCENTILE_LABELS[1]).otherwise(PERCENTILE_LABELS[2])
     )
-    return prices.crossJoin(one_row(thresholds)).select(
+    scope = list(scope or [])
+    # One threshold row overall, or one per house: bounded by the number of houses.
+    joined = prices.join(F.broadcast(thresholds), scope, "left") if scope else prices.crossJoin(one_row(thresholds))
+    return joined.select(
+        *scope,
         "lot_id",
         "lot_price",
         tier.alias("price_tier"),
@@ -62,8 +70,8 @@ def assign_tiers(prices: DataFrame, thresholds: DataFrame) -> DataFrame:
 
 
 def lot_price_tiers(attributed: DataFrame, cfg: RunConfig, exact: bool = True) -> DataFrame:
-    prices = lot_prices(attributed)
-    return assign_tiers(prices, tier_thresholds(prices, cfg, exact))
+    prices = lot_prices(attributed, cfg.scope)
+    return assign_tiers(prices, tier_thresholds(prices, cfg, exact), cfg.scope)
 
 
 TIERED_BID_COLUMNS = [

@@ -45,7 +45,7 @@ def lot_summary(settled: DataFrame, cfg: RunConfig) -> DataFrame:
     is_win = F.col("winning_sign") == "win"
     earlier_lower = (F.col("event_ts") < F.col("first_focal_ts")) & (F.col("value") < F.col("first_focal_value"))
     rows = settled.join(first_focal_bids(settled, cfg), "lot_id", "left")
-    return rows.groupBy("lot_id").agg(
+    return rows.groupBy(*cfg.scope, "lot_id").agg(
         F.max("month").alias("month"),
         F.max("end_date").alias("end_date"),
         F.max("hammer").alias("hammer"),
@@ -114,5 +114,5 @@ def lot_uplift(settled: DataFrame, tiers: DataFrame, cfg: RunConfig) -> DataFram
             }
         )
         .join(tiers.select("lot_id", "price_tier", "tier_order", "tier_range"), "lot_id", "left")
-        .select(*UPLIFT_COLUMNS)
+        .select(*cfg.scope, *UPLIFT_COLUMNS)
     )

@@ -1,21 +1,23 @@
-"""The funnel for every client house.
-
-Lot and user keys carry no house, so each house is attributed in its own run of
-the pipeline with that house's programme and house id in the configuration. Each
-run is an ordinary distributed job; its funnel is written as a table and all of
-them are read back as one DataFrame, so no plan spans more than one house.
+"""The funnel for every client house, in one job.
+
+Lot ids are unique across houses, but users, labels, catalogue keys, price
+tiers and every funnel figure are per house. The run therefore carries a
+``scope_house`` column from extraction on and adds it to every grouping and join
+that crosses lots; per-lot steps need no change. The result equals one separate
+run per house, computed by a single pipeline whose size does not grow with the
+number of houses.
 """
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotlens.config import DEFAULT, RunConfig
-from lotlens.functions.plan import scratch_path
 from lotlens.plans.stages import Stages
 from lotlens.session import configure
-from lotlens.sources import store
 from lotlens.sources.tables import RawTables
 
 
@@ -27,19 +29,12 @@ def client_houses(spark: SparkSession, raw_dir: str) -> list[tuple[str, int]]:
     return [(r["program_id"], r["house_id"]) for r in with_auctions.orderBy("house_id").collect()]
 
 
-def funnel_by_house(spark: SparkSession, raw_dir: str, out_dir: str | None = None, cfg: RunConfig = DEFAULT) -> DataFrame:
+def funnel_by_house(spark: SparkSession, raw_dir: str, cfg: RunConfig = DEFAULT) -> DataFrame:
     configure(spark)
-    base = out_dir or scratch_path(spark, "by_house", store.new_version_name())
-    paths = []
-    for program_id, house_id in client_houses(spark, raw_dir):
-        house_cfg = cfg.for_house(program_id, house_id)
-        funnel = Stages(spark, raw_dir, house_cfg).channel_funnel.select(
-            F.lit(house_id).cast("bigint").alias("house_id"), F.lit(program_id).alias("program_id"), "*"
-        )
-        paths.append(store.write_version(funnel, f"{base}/house={house_id}"))
-    if not paths:
-        return spark.createDataFrame(
-            [], "house_id bigint, program_id string, metric string, channel string, metric_order int, value double, "
-                "total_value double, share_of_total double, share_of_clicks double"
-        )
-    return spark.read.parquet(*paths)
+    houses = tuple(client_houses(spark, raw_dir))
+    scoped = replace(cfg, houses=houses)
+    programmes = spark.createDataFrame(list(houses), "program_id string, house_id bigint")
+    funnel = Stages(spark, raw_dir, scoped).channel_funnel.withColumnRenamed("scope_house", "house_id")
+    return funnel.join(F.broadcast(programmes), "house_id", "left").select("house_id", "program_id", *[
+        c for c in funnel.columns if c != "house_id"
+    ])

@@ -93,11 +93,13 @@ class Stages:
     # Cleaning and matching --------------------------------------------------------
     @cached_property
     def clean_bids(self) -> DataFrame:
-        return self._given("clean_bids") or clean.clean_bids(self.raw_tracked_bids, self.catalog_lots, self.house_dimension)
+        return self._given("clean_bids") or clean.clean_bids(
+            self.raw_tracked_bids, self.catalog_lots, self.house_dimension, self.cfg.scope
+        )
 
     @cached_property
     def lot_bids(self) -> DataFrame:
-        return self._given("lot_bids") or self._cut(clean.attach_bids(self.raw_lot_results, self.clean_bids))
+        return self._given("lot_bids") or self._cut(clean.attach_bids(self.raw_lot_results, self.clean_bids, self.cfg.scope))
 
     @cached_property
     def reconciled(self) -> DataFrame:

@@ -19,6 +19,7 @@ def test_core_plans_stay_in_the_jvm(spark, sf0001, name):
 def test_extraction_filters_are_pushed_to_the_scan(spark, sf0001):
     spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
     text = plan_text(queries.raw_tracked_bids(spark, sf0001))
-    assert "PushedFilters: [IsNotNull(program_id)" in text
-    assert "EqualTo(program_id,4410)" in text and "EqualTo(category,bid)" in text
+    pushed = text.split("PushedFilters: [")[1].split("]")[0]
+    for f in ("EqualTo(program_id,4410)", "EqualTo(category,bid)", "EqualTo(action,placed)", "GreaterThanOrEqual(event_ts"):
+        assert f in pushed, f
     assert "ingest_ts" not in text.split("ReadSchema")[1].split("\n")[0]
