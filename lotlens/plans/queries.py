@@ -20,23 +20,28 @@ from lotlens.streaming.queries import stream_bid_dedup, stream_clicks_by_day, st
 
 
 def stages(spark: SparkSession, raw_dir: str, cfg: RunConfig = DEFAULT) -> Stages:
+    """The lazily built stage graph for one run over the raw tables in ``raw_dir``."""
     return Stages(configure(spark), raw_dir, cfg)
 
 
 # Extraction ---------------------------------------------------------------------
 def raw_clicks(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The house's clicks in the report year, repeats kept."""
     return stages(spark, raw_dir).raw_clicks
 
 
 def raw_registrations(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Completed registrations of the house in the report year, late arrivals included."""
     return stages(spark, raw_dir).raw_registrations
 
 
 def raw_tracked_bids(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The house's placed-bid events with a lot id from the URL, or from rows with the same label."""
     return stages(spark, raw_dir).raw_tracked_bids
 
 
 def url_lot_ids(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Both lot-id parsings (trailing digits, last path segment) of every distinct URL in the tracking and catalogue tables."""
     raw = RawTables(configure(spark), raw_dir)
     urls = (
         raw.tracking_events.select("url")
@@ -48,45 +53,55 @@ def url_lot_ids(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def catalog_lots(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The house's listings from both catalogue stores, the latest per lot key, with category names."""
     return stages(spark, raw_dir).catalog_lots
 
 
 def house_dimension(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The house list as delivered, without the free-text note."""
     return stages(spark, raw_dir).house_dimension
 
 
 def opening_prices(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Lowest logged high bid per lot and how many values were logged."""
     return extract.opening_prices(RawTables(configure(spark), raw_dir).bid_audit_log)
 
 
 def raw_lot_results(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Every lot of the house's auctions ending in the report year with hammer, opening price, winner and fees."""
     return stages(spark, raw_dir).raw_lot_results
 
 
 def raw_ledger_bids(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Back-office bids with a bid time on lots of the house's auctions in the report year."""
     return stages(spark, raw_dir).raw_ledger_bids
 
 
 # Cleaning and matching ----------------------------------------------------------
 def clean_bids(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Tracked bids with parsed amounts, house and category, earliest event per (lot, amount)."""
     return stages(spark, raw_dir).clean_bids
 
 
 def lot_bids(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Each lot with its clean tracked bids, plus sold lots the tracker never saw."""
     return stages(spark, raw_dir).lot_bids
 
 
 def strict_matches(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Tracked bids matched to a ledger bid of the same lot and amount within one second."""
     st = stages(spark, raw_dir)
     return st.matched.where(F.col("match_type") == "strict").select(*MATCH_COLUMNS)
 
 
 def nearest_matches(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Tracked bids without a strict match, paired with the nearest same-lot, same-amount ledger bid."""
     st = stages(spark, raw_dir)
     return st.matched.where(F.col("match_type") == "relaxed").select(*MATCH_COLUMNS, "match_type")
 
 
 def unmatched_tracked_bids(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Tracked bids whose lot and amount the ledger does not have."""
     st = stages(spark, raw_dir)
     return st.matched.where(F.col("match_type") == "unmatched").select(
         "lot_id", "value", "event_ts", "session_id", "source", "url", "hammer"
@@ -94,42 +109,51 @@ def unmatched_tracked_bids(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def untracked_sales(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Lot rows without a tracked URL turned into one winning row each from the sale record."""
     st = stages(spark, raw_dir)
     return match.untracked_sales(st.lot_bids, st.cfg)
 
 
 def reconciled_bids(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Every lot row after matching, with match type and match flag."""
     return stages(spark, raw_dir).reconciled.select(*RECONCILED_COLUMNS)
 
 
 def user_majority_source(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Each identified bidder's usual channel over all lots."""
     st = stages(spark, raw_dir)
     return majority_source(st.matched.where(F.col("is_matched")), st.cfg)
 
 
 def attributed_bids(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Matched lot rows with imputed sources and per-lot first-touch attribution."""
     return stages(spark, raw_dir).attributed_bids
 
 
 def settled_bids(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Winning rows of sold lots, impossible bids removed, synthetic wins and fees added."""
     return stages(spark, raw_dir).settled_bids
 
 
 # Tiers and uplift ---------------------------------------------------------------
 def lot_prices(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Price of each lot for tiering: hammer if sold, else its highest bid."""
     return tiers.lot_prices(stages(spark, raw_dir).attributed_bids)
 
 
 def tier_thresholds(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Exact 50th and 80th percentile lot prices with the minimum and maximum."""
     st = stages(spark, raw_dir)
     return tiers.tier_thresholds(tiers.lot_prices(st.attributed_bids), st.cfg)
 
 
 def lot_price_tiers(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Low, Mid or High tier of each lot with range text and percentile label."""
     return stages(spark, raw_dir).lot_price_tiers
 
 
 def approx_price_tiers(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Price tiers cut at sketch-based percentiles, for very large lot counts."""
     st = stages(spark, raw_dir)
     return tiers.lot_price_tiers(st.attributed_bids, st.cfg, exact=False).select(
         "lot_id", "lot_price", "price_tier", "tier_order", "p50", "p80"
@@ -137,139 +161,168 @@ def approx_price_tiers(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def tiered_bids(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Every attributed row with its lot's tier and thresholds."""
     return stages(spark, raw_dir).tiered_bids
 
 
 def tiered_settled_bids(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Every settled row, losing bids included, with its lot's tier."""
     return stages(spark, raw_dir).tiered_settled_bids
 
 
 def final_focal_bids(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per sold lot, whether the focal channel took part and its highest bid not above the hammer."""
     st = stages(spark, raw_dir)
     return uplift.final_focal_bids(st.settled_bids, st.cfg)
 
 
 def winner_sources(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per sold lot with a win, the attribution of its latest winning row."""
     st = stages(spark, raw_dir)
     return uplift.winner_sources(st.settled_bids, st.cfg)
 
 
 def price_before_entry(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per sold lot, the price before the focal channel's first bid and the facts that decided it."""
     st = stages(spark, raw_dir)
     return uplift.price_before_entry(st.settled_bids, st.cfg)
 
 
 def lot_uplift(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per sold lot, the price rise credited to the focal channel, how it was derived, the winner channel and tier."""
     return stages(spark, raw_dir).lot_uplift
 
 
 # Funnel -------------------------------------------------------------------------
 def traffic_totals(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Clicks in the report months and distinct lots with any attributed row."""
     st = stages(spark, raw_dir)
     return funnel.traffic_totals(st.raw_clicks, st.attributed_bids, st.cfg)
 
 
 def registrations_by_source(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Completed registrations with a session per source in the report months."""
     st = stages(spark, raw_dir)
     return funnel.registrations_by_source(st.raw_registrations, st.cfg)
 
 
 def bidder_stats(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per channel: bid rows, distinct identified bidders and bids per bidder."""
     st = stages(spark, raw_dir)
     return funnel.bidder_stats(st.attributed_bids, st.cfg)
 
 
 def underbidders(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per channel: identified bidders who won nothing in the report months."""
     st = stages(spark, raw_dir)
     return funnel.underbidders(st.attributed_bids, st.settled_bids, st.cfg)
 
 
 def winner_stats(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per channel: winners, winning lots, hammer total and fee totals."""
     st = stages(spark, raw_dir)
     return funnel.winner_stats(st.settled_bids, st.cfg)
 
 
 def multi_lot_bidders(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per channel: users who bid on more than one lot within that channel."""
     st = stages(spark, raw_dir)
     return funnel.multi_lot_bidders(st.attributed_bids, st.cfg)
 
 
 def uplift_by_source(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Non-NULL lot uplift summed by winner channel over the report months."""
     st = stages(spark, raw_dir)
     return funnel.uplift_by_source(st.lot_uplift, st.cfg)
 
 
 def channel_funnel(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The 16-metric click-to-win funnel per channel plus Total, long format with the focal channel's shares."""
     return stages(spark, raw_dir).channel_funnel
 
 
 def headline_results(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Clicks, registrations, bidders, winners and winning value per channel and Total."""
     st = stages(spark, raw_dir)
     return funnel.headline_results(*st.funnel_inputs(), st.cfg)
 
 
 # Monitoring and breakdowns --------------------------------------------------------
 def channel_switching_users(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Identified bidders whose rows carry two or more attributions."""
     return reports.channel_switching_users(stages(spark, raw_dir).attributed_bids)
 
 
 def catalog_relists(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Lots listed at least twice across both catalogue stores, with category changes."""
     raw = RawTables(configure(spark), raw_dir)
     return reports.catalog_relists(raw.catalog_archive, raw.catalog_live)
 
 
 def year_boundary_bids(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Ledger bids placed in another month than their auction's end month."""
     return reports.year_boundary_bids(stages(spark, raw_dir).raw_ledger_bids)
 
 
 def enrichment_gaps(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Clean bids missing a lot id, a catalogue entry, a house or a parsed amount."""
     return reports.enrichment_gaps(stages(spark, raw_dir).clean_bids)
 
 
 def top_winners_by_channel(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The ten identified winners with the largest winning value per channel."""
     st = stages(spark, raw_dir)
     return reports.top_winners_by_channel(st.settled_bids, st.cfg)
 
 
 def tracking_coverage_by_house(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per client house, the share of its web ledger bids the tracker also recorded."""
     raw = RawTables(configure(spark), raw_dir)
     return reports.tracking_coverage_by_house(raw.entered_bids, raw.inventory_lots, raw.auction_sessions, raw.tracking_events)
 
 
 def late_event_report(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per programme and event day, how many events arrived more than an hour or a day late."""
     return reports.late_event_report(RawTables(configure(spark), raw_dir).tracking_events)
 
 
 def coverage_gaps(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per auction month: sold lots, untracked ones, synthetic wins and winners missing from the ledger."""
     st = stages(spark, raw_dir)
     return reports.coverage_gaps(st.raw_lot_results, st.lot_bids, st.settled_bids, st.raw_ledger_bids)
 
 
 def match_quality_by_month(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Attributed rows, users and sessions per auction month and match type."""
     return reports.match_quality_by_month(stages(spark, raw_dir).attributed_bids)
 
 
 def tracking_delay_quantiles(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Approximate 50/90/99th percentile of tracked-minus-ledger time per match type."""
     st = stages(spark, raw_dir)
     return reports.tracking_delay_quantiles(st.matched, st.raw_ledger_bids)
 
 
 def approx_bidders_by_channel(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Bid rows and an approximate distinct-bidder count per month and channel."""
     st = stages(spark, raw_dir)
     return reports.approx_bidders_by_channel(st.attributed_bids, st.cfg)
 
 
 def channel_category_mix(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Bids, bidders and winning value per catalogue category and channel."""
     st = stages(spark, raw_dir)
     return reports.channel_category_mix(st.attributed_bids, st.settled_bids, st.cfg)
 
 
 def channel_tier_mix(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Winning rows, winners and winning value per price tier and channel."""
     st = stages(spark, raw_dir)
     return reports.channel_tier_mix(st.tiered_settled_bids, st.cfg)
 
 
 def monthly_channel_trend(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Month-by-month bids, bidders, winners and winning value per channel."""
     st = stages(spark, raw_dir)
     return reports.monthly_channel_trend(st.attributed_bids, st.settled_bids, st.cfg)
 
@@ -286,12 +339,14 @@ def attribution_full_run(spark: SparkSession, raw_dir: str, out_dir: str | None
 
 
 def session_user_linking(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Identity clusters of browser sessions and users linked by matched bids."""
     from lotlens.operators.identity import session_clusters
 
     return session_clusters(stages(spark, raw_dir).matched)
 
 
 def learned_source_imputation(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Predicted channel for tracked bids that arrived without a source."""
     from lotlens.operators.imputation import impute_sources
 
     st = stages(spark, raw_dir)
@@ -309,11 +364,13 @@ def monthly_incremental_refresh(spark: SparkSession, raw_dir: str, table_dir: st
 
 
 def funnel_by_house(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The channel funnel of every client house with auctions, in one job."""
     from lotlens.plans.by_house import funnel_by_house as run
 
     return run(spark, raw_dir)
 
 
 def uplift_by_tier(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Uplift, lots and focal wins per price tier and winner channel in the report months."""
     st = stages(spark, raw_dir)
     return funnel.uplift_by_tier(st.lot_uplift, st.cfg)
