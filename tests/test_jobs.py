@@ -122,3 +122,21 @@ def test_funnel_by_house_matches_single_house_run(spark, sf0001):
         mine = by_house.where(F.col("house_id") == 4410).drop("house_id", "program_id")
         single = queries.channel_funnel(spark, sf0001)
         assert mine.exceptAll(single).count() == 0 and single.exceptAll(mine).count() == 0
+
+
+def test_house_scope_equals_separate_run(spark, sf0001):
+    """Attribution and settlement with a house scope match a separate run of one house."""
+    from dataclasses import replace
+
+    from lotlens.config import DEFAULT
+    from lotlens.plans.by_house import client_houses
+
+    houses = tuple(client_houses(spark, sf0001))
+    target = next((p, h) for p, h in houses if h == 2510)
+    scoped = Stages(spark, sf0001, replace(DEFAULT, houses=houses))
+    single = Stages(spark, sf0001, DEFAULT.for_house(*target))
+    for name in ("attributed_bids", "settled_bids", "lot_uplift"):
+        mine = getattr(scoped, name).where(F.col("scope_house") == target[1]).drop("scope_house")
+        theirs = getattr(single, name)
+        assert theirs.count() > 0, name
+        assert mine.exceptAll(theirs).count() == 0 and theirs.exceptAll(mine).count() == 0, name
