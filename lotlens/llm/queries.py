@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotlens.llm import exact_dedup, language, mixing, ngram_join, quality_classifier, quality_rules, secret_scan, sharding, url_filter
+from lotlens.llm import exact_dedup, language, mixing, ngram_join, pieces, quality_classifier, quality_rules, secret_scan, sharding, url_filter
 from lotlens.llm.rows import held_out, table
 
 #: A document is taken as good from this score on.
@@ -98,3 +101,13 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its group of near copies: sets of 4-word runs that are 85 % alike."""
     return ngram_join.similar_groups(table(spark, folder, "documents"), 4, 85, 100).drop("_row", "kept")
+
+
+def piece_model() -> bytes:
+    """The SentencePiece model in the folder that the environment variable TOKENIZER_DIR names."""
+    return Path(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model").read_bytes()
+
+
+def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's SentencePiece tokens, and whether they decode to its text."""
+    return pieces.tokenised(table(spark, folder, "documents"), piece_model(), doc_id=F.col("doc_id"))
