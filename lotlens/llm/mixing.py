@@ -21,6 +21,8 @@ from lotlens.llm.rows import SPACES, numbered
 BLOCKS = 256
 #: A plan of fewer rows, about 100 bytes each, is sent to all executors; a larger one is joined by a shuffle.
 SMALL_PLAN = 100_000
+#: Part of a source by which a pass may exceed its budget, so that rounding never costs it its last block.
+ROUNDING = 1e-9
 
 
 def n_tokens(text: Column) -> Column:
@@ -92,7 +94,7 @@ def mix(
         .withColumn("pass", F.explode(F.sequence(F.lit(1), F.ceil("passes").cast("int"))))
         .withColumn("place", order)
         .withColumn("so_far", so_far)
-        .where(F.col("so_far") <= (F.col("passes") - F.col("pass") + 1) * F.col("source_tokens"))
+        .where(F.col("so_far") <= (F.col("passes") - F.col("pass") + 1 + ROUNDING) * F.col("source_tokens"))
         .groupBy("source", "block")
         .agg((F.first("raw") / norm).alias("weight"), F.collect_list(F.struct("pass", "place")).alias("taken"))
     )
