@@ -32,14 +32,16 @@ def is_blank(c: str | Column) -> Column:
     return c.isNull() | ~c.rlike(r"\S")
 
 
-def url_digits_id(url: str | Column) -> Column:
+def url_digits_id(url: str | Column, pattern: str = r"([0-9]+)\z") -> Column:
     """Lot id from a URL: the trailing ASCII digits of the part before the first ``?``.
 
+    A house whose lot pages look different passes its own ``pattern``, with the digits as group 1.
+
     ``/lot/12?x=9`` gives 12; ``/lot/12/`` and ``/lot/12#top`` give NULL, as does a
     NULL URL. A digit run too long for a bigint gives NULL.
     """
     before_query = F.substring_index(col_of(url), "?", 1)
-    digits = F.regexp_extract(before_query, r"([0-9]+)$", 1)
+    digits = F.regexp_extract(before_query, pattern, 1)
     return F.when(digits != "", digits.try_cast("bigint"))
 
 

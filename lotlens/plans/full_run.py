@@ -3,7 +3,7 @@
 Stages run in dependency order. Each stage writes its whole table as a new
 version (see ``lotlens.sources.store``) and then records itself in the run
 manifest. A restarted run reads the manifest, skips the stages already recorded
-for the same configuration and input folder, and continues from the first one
+for the same configuration and input files, and continues from the first one
 missing, reading earlier results from their written tables. Later stages always
 start from written tables, so no plan reaches back through the whole chain.
 """
@@ -21,6 +21,7 @@ from lotlens.config import DEFAULT, RunConfig
 from lotlens.plans.stages import Stages, assert_unique
 from lotlens.session import configure
 from lotlens.sources import store
+from lotlens.sources.tables import SCHEMAS, table_path
 
 # Stage order; the uplift table is built before the funnel that reads it.
 STAGE_ORDER = (
@@ -37,9 +38,10 @@ SORT_KEYS = {
 MANIFEST_SCHEMA = "stage string, fingerprint string, path string, row_count bigint"
 
 
-def fingerprint(raw_dir: str, cfg: RunConfig) -> str:
-    """Identifies a run's inputs: the raw folder and every configuration value."""
-    text = json.dumps({"raw": raw_dir, "cfg": asdict(cfg)}, sort_keys=True, default=str)
+def fingerprint(spark: SparkSession, raw_dir: str, cfg: RunConfig) -> str:
+    """Identifies a run's inputs: every file of the raw tables, its size and time, and every configuration value."""
+    inputs = [store.files(spark, table_path(spark, raw_dir, name)) for name in SCHEMAS]
+    text = json.dumps({"raw": inputs, "cfg": asdict(cfg)}, sort_keys=True, default=str)
     return hashlib.sha256(text.encode()).hexdigest()[:16]
 
 
@@ -47,7 +49,9 @@ def completed_stages(spark: SparkSession, out_dir: str, fp: str) -> dict[str, tu
     manifest = f"{out_dir.rstrip('/')}/_manifest"
     if not store.exists(spark, manifest):
         return {}
-    rows = spark.read.schema(MANIFEST_SCHEMA).json(manifest).where(F.col("fingerprint") == fp).collect()
+    # Each record is a folder of its own.
+    records = spark.read.schema(MANIFEST_SCHEMA).option("recursiveFileLookup", "true")
+    rows = records.json(manifest).where(F.col("fingerprint") == fp).collect()
     done: dict[str, tuple[str, int]] = {}
     for r in rows:
         done[r["stage"]] = (r["path"], r["row_count"])
@@ -67,7 +71,7 @@ def run_attribution(spark: SparkSession, raw_dir: str, out_dir: str, cfg: RunCon
     Fails if the lot results hold a lot twice.
     """
     configure(spark)
-    fp = fingerprint(raw_dir, cfg)
+    fp = fingerprint(spark, raw_dir, cfg)
     done = completed_stages(spark, out_dir, fp)
     written = {name: spark.read.parquet(path) for name, (path, _) in done.items()}
     counts = {name: rows for name, (_, rows) in done.items()}

@@ -226,53 +226,6 @@ lot_price_tiers AS (
     t.p50, t.p80
   FROM lot_prices p CROSS JOIN tier_thresholds t
 ),
-lot_facts AS (
-  SELECT lot_id, max(month) AS month, max(hammer) AS hammer, max(opening_price) AS opening_price,
-         COALESCE(bool_or(attribution = 'aggregator'), FALSE) AS has_focal,
-         first(attribution ORDER BY event_ts NULLS FIRST, value NULLS FIRST, ledger_id NULLS FIRST) AS first_bid_source
-  FROM settled_bids GROUP BY lot_id
-),
-first_focal AS (
-  SELECT lot_id, min(event_ts) AS first_focal_ts,
-         first(value ORDER BY event_ts NULLS FIRST, value NULLS FIRST, ledger_id NULLS FIRST) AS first_focal_value
-  FROM settled_bids WHERE attribution = 'aggregator' GROUP BY lot_id
-),
-before_focal AS (
-  SELECT b.lot_id, max(b.value) AS max_value_before
-  FROM settled_bids b JOIN first_focal f ON b.lot_id = f.lot_id
-  WHERE b.event_ts < f.first_focal_ts AND b.value < f.first_focal_value
-  GROUP BY b.lot_id
-),
-final_focal AS (
-  SELECT lot_id, max(value) AS final_focal_bid FROM settled_bids
-  WHERE attribution = 'aggregator' AND value <= hammer GROUP BY lot_id
-),
-winner_info AS (
-  SELECT lot_id, count(*) AS win_rows,
-         first(attribution ORDER BY event_ts DESC NULLS LAST, value DESC NULLS LAST, ledger_id DESC NULLS LAST) AS winner_source
-  FROM settled_bids WHERE winning_sign = 'win' GROUP BY lot_id
-),
-lot_uplift AS (
-  SELECT v.lot_id, v.month, v.hammer, v.opening_price, v.has_focal,
-    CASE WHEN v.first_bid_source = 'aggregator' THEN v.opening_price
-         ELSE COALESCE(bf.max_value_before, v.opening_price) END AS price_before_entry,
-    ff.final_focal_bid,
-    ff.final_focal_bid - CASE WHEN v.first_bid_source = 'aggregator' THEN v.opening_price
-                              ELSE COALESCE(bf.max_value_before, v.opening_price) END AS uplift,
-    COALESCE(w.winner_source = 'aggregator', FALSE) AS is_focal_win,
-    w.winner_source, t.price_tier, t.tier_order, t.tier_range, v.first_bid_source,
-    CASE WHEN NOT v.has_focal THEN 'no focal participation'
-         WHEN ff.final_focal_bid IS NULL THEN 'focal bids but none valid'
-         WHEN v.first_bid_source = 'aggregator' THEN 'first bid focal'
-         WHEN bf.max_value_before IS NOT NULL THEN 'lower earlier bid found'
-         ELSE 'opening price used' END AS method
-  FROM lot_facts v
-  LEFT JOIN before_focal bf ON v.lot_id = bf.lot_id
-  LEFT JOIN final_focal ff ON v.lot_id = ff.lot_id
-  LEFT JOIN winner_info w ON v.lot_id = w.lot_id
-  LEFT JOIN lot_price_tiers t ON v.lot_id = t.lot_id
-  WHERE v.month IS NOT NULL
-),
 raw_clicks AS (
   SELECT program_id, url, client_ip, dimension1, click_ts FROM tracking_clicks
   WHERE program_id = '4410' AND click_ts >= TIMESTAMPTZ '2025-01-01 00:00:00+00' AND click_ts < TIMESTAMPTZ '2026-01-01 00:00:00+00'

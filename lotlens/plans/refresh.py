@@ -69,6 +69,11 @@ def refresh_months(spark: SparkSession, raw_dir: str, table_dir: str, months: li
         return spark.createDataFrame([], schema)
     st = Stages(spark, raw_dir, cfg)
     base = table_dir.rstrip("/")
+    if store.read_partitions_latest(spark, f"{base}/{STATE}", "month") is None:
+        # A user's usual channel rests on all months, so a first refresh records them all.
+        history = st._cut(user_month_state(st.reconciled, cfg))
+        for row in history.select("month").distinct().collect():
+            store.write_partition_version(history.where(F.col("month") == row[0]), f"{base}/{STATE}", "month", row[0])
     reconciled = {}
     for month in months:
         reconciled[month] = _month_reconciled(st, month)

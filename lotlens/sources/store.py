@@ -26,6 +26,21 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs(spark, path)
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+
+
+def files(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """Path, size and time of change of a file or of all files in a folder."""
+    fs, hpath = _fs(spark, path)
+    found, listed = [], fs.listFiles(hpath, True)
+    while listed.hasNext():
+        status = listed.next()
+        found.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+    return sorted(found)
+
+
 def new_version_name() -> str:
     """Sortable by time, unique across concurrent writers."""
     return f"v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"

@@ -8,11 +8,11 @@ columns they need and Catalyst pushes filters into the reader.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from lotlens.sources import store
+
 _S, _L, _TS, _B = T.StringType(), T.LongType(), T.TimestampType(), T.BooleanType()
 
 
@@ -63,17 +63,15 @@ SCHEMAS: dict[str, T.StructType] = {
 }
 
 
-def table_path(base_dir: str, name: str) -> str:
-    """A table is either ``<base>/<name>.parquet`` (file or folder) or ``<base>/<name>``."""
-    candidate = os.path.join(base_dir, f"{name}.parquet")
-    if os.path.exists(candidate) or "://" in base_dir:
-        return candidate
-    return os.path.join(base_dir, name)
+def table_path(spark: SparkSession, base_dir: str, name: str) -> str:
+    """A table is either ``<base>/<name>.parquet`` (file or folder) or the folder ``<base>/<name>``, in any file system."""
+    candidate = f"{base_dir.rstrip('/')}/{name}.parquet"
+    return candidate if store.exists(spark, candidate) else f"{base_dir.rstrip('/')}/{name}"
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one raw table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(spark, base_dir, name))
 
 
 class RawTables:

@@ -14,30 +14,27 @@ Spark streaming does not keep exact distinct sets itself.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lotlens.functions.columns import is_blank, month_of, strip_space, url_digits_id
 from lotlens.sources import store
-from lotlens.sources.tables import SCHEMAS
+from lotlens.sources.tables import SCHEMAS, table_path
 
 
 def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
-    """Stream the Parquet files of one table.
+    """Stream the Parquet files of one table, found as a batch read finds it.
 
-    ``folder`` holds the table either as ``<table>.parquet`` files next to other
-    tables (selected by name) or as a folder of part files named ``<table>``.
+    A table may be one file next to other tables or a folder of part files.
     """
     reader = spark.readStream.schema(SCHEMAS[table])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    own_folder = os.path.join(folder, table)
-    if os.path.isdir(own_folder):
-        return reader.parquet(own_folder)
-    return reader.option("pathGlobFilter", f"{table}.parquet").parquet(folder)
+    path = table_path(spark, folder, table)
+    if store.is_folder(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", path.rpartition("/")[2]).parquet(folder)
 
 
 def bid_dedup_state(events: DataFrame) -> DataFrame:

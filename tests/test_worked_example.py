@@ -82,8 +82,8 @@ def test_funnel_by_channel(tables):
         # bids, bidders, underbidders, multi-lot users, winners, winning lots, winning value, uplift
         "aggregator": (6, 3, 1, 1, 2, 2, 500, 200),
         "other": (4, 2, 0, 1, 2, 3, 800, 50),
-        "uncertain": (0, 0, 0, 0, 1, 1, 900, 0),
-        "Total": (10, 5, 1, 2, 5, 6, 2200, 250),
+        "uncertain": (0, 0, 0, 0, 1, 1, 900, 600),
+        "Total": (10, 5, 1, 2, 5, 6, 2200, 850),
     }
     cols = ["bid", "bidders", "unique_underbidders", "users_bid_more_than_one_lot", "winners",
             "total_winning_lots", "total_winning_value", "uplift"]
