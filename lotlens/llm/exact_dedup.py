@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotlens.functions.plan import write_stage
-from lotlens.llm.rows import SPACES, numbered
+from lotlens.llm.rows import SPACES, numbered, without
 
 #: The directory never has more than 2 ** DIRECTORY_BITS slots.
 DIRECTORY_BITS = 16
@@ -78,5 +78,4 @@ def duplicate_groups(
 
 def drop_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """The rows of ``docs`` that stay, with all their columns."""
-    dropped = duplicate_groups(docs, doc_id, text).where(~F.col("kept")).select("_row")
-    return numbered(docs, row=F.struct("*")).join(dropped, "_row", "left_anti").select("row.*")
+    return without(docs, duplicate_groups(docs, doc_id, text).where(~F.col("kept")))

@@ -5,8 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lotlens.functions.plan import write_stage
+
 #: Characters that separate words: space, tab, line feed, vertical tab, form feed, carriage return.
 SPACES = "\\x20\\x09-\\x0D"
+#: Rows of a few numbers each that may be sent to all executors.
+SMALL = 2_000_000
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -24,6 +28,18 @@ def numbered(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select(F.monotonically_increasing_id().alias("_row"), *(c.alias(k) for k, c in columns.items()))
 
 
+def without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    """``rows`` less those whose number, as ``numbered`` gives it, is in ``dropped``; all columns stay.
+
+    Up to ``SMALL`` numbers, 8 bytes each, go to all executors and the rows stay where they are;
+    more are joined by a shuffle.
+    """
+    dropped, _ = write_stage(dropped.select("_row"), "dropped-rows")
+    if dropped.count() <= SMALL:
+        dropped = F.broadcast(dropped)
+    return numbered(rows, row=F.struct("*")).join(dropped, "_row", "left_anti").select("row.*")
+
+
 def held_out(doc_id: Column) -> Column:
     """Whether a document is kept from training: a quarter of the ids, by checksum. Null ids are kept from it too."""
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2, F.lit(True))
