@@ -6,6 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import functions as F
 
+from lotlens.functions.columns import url_digits_id
 from lotlens.operators import identity, imputation
 from lotlens.plans import queries, refresh
 from lotlens.plans.full_run import run_attribution
@@ -18,6 +19,22 @@ def _scratch():
     return tempfile.mkdtemp(prefix="lotlens-test-", dir="/tmp")
 
 
+def test_streams_read_a_folder_that_spark_wrote(spark, sf0001):
+    for name in ("tracking_clicks.parquet", "tracking_clicks"):
+        work = _scratch()
+        spark.read.parquet(os.path.join(sf0001, "tracking_clicks.parquet")).repartition(3).write.parquet(os.path.join(work, name))
+        got, expect = queries.stream_clicks_by_day(spark, work), queries.stream_clicks_by_day(spark, sf0001)
+        assert got.count() > 0
+        assert got.exceptAll(expect).count() == 0 and expect.exceptAll(got).count() == 0
+
+
+def test_url_digits_stop_at_the_very_end(spark):
+    urls = ["https://h.example/lot/12", "https://h.example/lot/12\n", "https://h.example/lot/12?x=3", None]
+    rows = spark.createDataFrame([(u,) for u in urls], "url string")
+    assert [r[0] for r in rows.select(url_digits_id("url")).collect()] == [12, None, 12, None]
+    assert rows.select(url_digits_id("url", r"/lot/([0-9])")).first()[0] == 1
+
+
 def test_stream_bid_dedup_survives_restart(spark):
     # Made-up bid events arriving in three files; the job is stopped after the
     # first file and restarted from its checkpoint.
