@@ -64,8 +64,8 @@ def test_mix_keeps_every_row_and_repeats_small_sources_within_the_limit(corpus):
     assert mixed.where("pass = 1").count() == corpus.count()
     rows = {r["source"]: r["count"] for r in mixed.groupBy("source").count().collect()}
     assert rows["big"] == 2000
-    # (2000 / 100) ** (1 - exponent) = 4, and 5 ** the same is 2.1 for the middle source.
-    middle = 5 ** (math.log(4) / math.log(20))
+    # (2000 / 100) ** (1 - exponent) = 4, and 4 ** the same is 1.9 for the middle source of a quarter of the rows.
+    middle = 4 ** (math.log(4) / math.log(20))
     assert rows["small"] == rows[None] == 400
     assert 500 * middle * 0.97 < rows["middle"] <= 500 * middle
     weights = {r["source"]: r["weight"] for r in mixed.select("source", "weight").distinct().collect()}
