@@ -135,12 +135,14 @@ def extract_lot_results(
 ) -> DataFrame:
     """Every lot of the house's auctions in the period with its sale outcome.
 
-    The audit log is reduced to one row per lot before it is joined.
+    The audit log is cut down to these lots, then to one row per lot, before it is joined.
     """
     sessions = house_auctions(auctions, cfg).select(*cfg.scope, "auction_id", "start_date", "end_date")
     lots = inventory.select("lot_id", "auction_id", "category_id", F.col("end_date").alias("lot_end_date"))
     names = categories.select("category_id", F.col("name").alias("house_category"))
-    opening = opening_prices(audit_log).select("lot_id", F.col("opening_price").alias("_logged_open"))
+    wanted = inventory.join(sessions, "auction_id", "left_semi").select("lot_id")
+    logged = audit_log.join(wanted, "lot_id", "left_semi")
+    opening = opening_prices(logged).select("lot_id", F.col("opening_price").alias("_logged_open"))
     sale = awards.select(
         "lot_id", "winning_bid_id", "winner_user_id", "amount", "buyers_premium_pct", "current_commission"
     )

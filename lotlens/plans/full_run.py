@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotlens.config import DEFAULT, RunConfig
-from lotlens.plans.stages import Stages, assert_unique
+from lotlens.plans.stages import CLUSTER_KEYS, Stages, assert_unique
 from lotlens.session import configure
 from lotlens.sources import store
 from lotlens.sources.tables import SCHEMAS, table_path
@@ -29,12 +29,6 @@ STAGE_ORDER = (
     "raw_lot_results", "raw_ledger_bids", "clean_bids", "lot_bids", "attributed_bids", "settled_bids",
     "lot_price_tiers", "tiered_bids", "tiered_settled_bids", "lot_uplift", "channel_funnel",
 )
-# Tables laid out by lot so that lot lookups read few row groups.
-SORT_KEYS = {
-    "lot_bids": ["lot_id"], "attributed_bids": ["lot_id"], "settled_bids": ["lot_id"],
-    "lot_price_tiers": ["lot_id"], "tiered_bids": ["lot_id"], "tiered_settled_bids": ["lot_id"],
-    "lot_uplift": ["lot_id"], "catalog_lots": ["lot_key"],
-}
 MANIFEST_SCHEMA = "stage string, fingerprint string, path string, row_count bigint"
 
 
@@ -80,7 +74,7 @@ def run_attribution(spark: SparkSession, raw_dir: str, out_dir: str, cfg: RunCon
             continue
         stages = Stages(spark, raw_dir, cfg, overrides=written, check_grain=False, materialize=False)
         df = getattr(stages, stage)
-        path = store.write_version(df, f"{out_dir.rstrip('/')}/{stage}", SORT_KEYS.get(stage))
+        path = store.write_version(df, f"{out_dir.rstrip('/')}/{stage}", CLUSTER_KEYS.get(stage))
         table = spark.read.parquet(path)
         if stage == "raw_lot_results":
             assert_unique(table, ["lot_id"], "lot results")

@@ -2,6 +2,7 @@
 
 These are the entry points a scheduler or notebook calls. Each builds only the
 stages it needs (see ``Stages``) and returns a DataFrame without collecting it.
+Queries named for a table of the pipeline also write it, as ``Stages.table`` says.
 """
 
 from __future__ import annotations
@@ -27,17 +28,17 @@ def stages(spark: SparkSession, raw_dir: str, cfg: RunConfig = DEFAULT) -> Stage
 # Extraction ---------------------------------------------------------------------
 def raw_clicks(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The house's clicks in the report year, repeats kept."""
-    return stages(spark, raw_dir).raw_clicks
+    return stages(spark, raw_dir).table("raw_clicks")
 
 
 def raw_registrations(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Completed registrations of the house in the report year, late arrivals included."""
-    return stages(spark, raw_dir).raw_registrations
+    return stages(spark, raw_dir).table("raw_registrations")
 
 
 def raw_tracked_bids(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The house's placed-bid events with a lot id from the URL, or from rows with the same label."""
-    return stages(spark, raw_dir).raw_tracked_bids
+    return stages(spark, raw_dir).table("raw_tracked_bids")
 
 
 def url_lot_ids(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -54,12 +55,12 @@ def url_lot_ids(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def catalog_lots(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The house's listings from both catalogue stores, the latest per lot key, with category names."""
-    return stages(spark, raw_dir).catalog_lots
+    return stages(spark, raw_dir).table("catalog_lots")
 
 
 def house_dimension(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The house list as delivered, without the free-text note."""
-    return stages(spark, raw_dir).house_dimension
+    return stages(spark, raw_dir).table("house_dimension")
 
 
 def opening_prices(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -69,23 +70,23 @@ def opening_prices(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def raw_lot_results(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Every lot of the house's auctions ending in the report year with hammer, opening price, winner and fees."""
-    return stages(spark, raw_dir).raw_lot_results
+    return stages(spark, raw_dir).table("raw_lot_results")
 
 
 def raw_ledger_bids(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Back-office bids with a bid time on lots of the house's auctions in the report year."""
-    return stages(spark, raw_dir).raw_ledger_bids
+    return stages(spark, raw_dir).table("raw_ledger_bids")
 
 
 # Cleaning and matching ----------------------------------------------------------
 def clean_bids(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Tracked bids with parsed amounts, house and category, earliest event per (lot, amount)."""
-    return stages(spark, raw_dir).clean_bids
+    return stages(spark, raw_dir).table("clean_bids")
 
 
 def lot_bids(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Each lot with its clean tracked bids, plus sold lots the tracker never saw."""
-    return stages(spark, raw_dir).lot_bids
+    return stages(spark, raw_dir).table("lot_bids")
 
 
 def strict_matches(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -127,12 +128,12 @@ def user_majority_source(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def attributed_bids(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Matched lot rows with imputed sources and per-lot first-touch attribution."""
-    return stages(spark, raw_dir).attributed_bids
+    return stages(spark, raw_dir).table("attributed_bids")
 
 
 def settled_bids(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Winning rows of sold lots, impossible bids removed, synthetic wins and fees added."""
-    return stages(spark, raw_dir).settled_bids
+    return stages(spark, raw_dir).table("settled_bids")
 
 
 # Tiers and uplift ---------------------------------------------------------------
@@ -149,7 +150,7 @@ def tier_thresholds(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def lot_price_tiers(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Low, Mid or High tier of each lot with range text and percentile label."""
-    return stages(spark, raw_dir).lot_price_tiers
+    return stages(spark, raw_dir).table("lot_price_tiers")
 
 
 def approx_price_tiers(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -162,12 +163,12 @@ def approx_price_tiers(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def tiered_bids(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Every attributed row with its lot's tier and thresholds."""
-    return stages(spark, raw_dir).tiered_bids
+    return stages(spark, raw_dir).table("tiered_bids")
 
 
 def tiered_settled_bids(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Every settled row, losing bids included, with its lot's tier."""
-    return stages(spark, raw_dir).tiered_settled_bids
+    return stages(spark, raw_dir).table("tiered_settled_bids")
 
 
 def final_focal_bids(spark: SparkSession, raw_dir: str) -> DataFrame:

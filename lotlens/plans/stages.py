@@ -15,11 +15,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotlens.config import DEFAULT, RunConfig
-from lotlens.functions.plan import cut_lineage
+from lotlens.functions.plan import cut_lineage, scratch_path
 from lotlens.operators import attribution, clean, extract, funnel, match, settle, tiers, uplift
+from lotlens.sources import store
 from lotlens.sources.tables import RawTables
 
 
+# Tables laid out by lot, so that looking up a lot opens few files.
+CLUSTER_KEYS = {
+    "lot_bids": ["lot_id"], "attributed_bids": ["lot_id"], "settled_bids": ["lot_id"],
+    "lot_price_tiers": ["lot_id"], "tiered_bids": ["lot_id"], "tiered_settled_bids": ["lot_id"],
+    "lot_uplift": ["lot_id"], "catalog_lots": ["lot_key"],
+}
+
+
 class GrainError(ValueError):
     """A table breaks the grain the next stage relies on."""
 
@@ -41,15 +50,27 @@ class Stages:
         self.overrides = dict(overrides or {})
         self.check_grain = check_grain
         self.materialize = materialize
+        self._writing: str | None = None
 
-    def _cut(self, df: DataFrame) -> DataFrame:
+    def _cut(self, df: DataFrame, name: str | None = None) -> DataFrame:
         """Checkpoint a stage that later stages read several times.
 
         Later operators reference their input more than once (a per-group aggregate
         joined back, kept rows unioned with new ones). Without a cut the plan would
-        repeat the whole upstream chain in every branch.
+        repeat the whole upstream chain in every branch. The stage that ``table`` is
+        about to write needs none.
+        """
+        return cut_lineage(df) if self.materialize and (name is None or name != self._writing) else df
+
+    def table(self, name: str) -> DataFrame:
+        """The stage written as the newest version of its table, ``tables/<name>`` under the checkpoint folder.
+
+        Earlier versions stay readable for whoever has them open; ``store.read_latest`` finds the newest.
         """
-        return cut_lineage(df) if self.materialize else df
+        self._writing = name
+        path = store.write_version(getattr(self, name), scratch_path(self.spark, "tables", name), CLUSTER_KEYS.get(name))
+        self.__dict__[name] = self.spark.read.parquet(path)  # later stages start from the written table
+        return self.__dict__[name]
 
     def _given(self, name: str) -> DataFrame | None:
         return self.overrides.get(name)
@@ -99,7 +120,7 @@ class Stages:
 
     @cached_property
     def lot_bids(self) -> DataFrame:
-        return self._given("lot_bids") or self._cut(clean.attach_bids(self.raw_lot_results, self.clean_bids, self.cfg.scope))
+        return self._given("lot_bids") or self._cut(clean.attach_bids(self.raw_lot_results, self.clean_bids, self.cfg.scope), "lot_bids")
 
     @cached_property
     def reconciled(self) -> DataFrame:
@@ -113,11 +134,11 @@ class Stages:
 
     @cached_property
     def attributed_bids(self) -> DataFrame:
-        return self._given("attributed_bids") or self._cut(attribution.attribute(self.reconciled, self.cfg))
+        return self._given("attributed_bids") or self._cut(attribution.attribute(self.reconciled, self.cfg), "attributed_bids")
 
     @cached_property
     def settled_bids(self) -> DataFrame:
-        return self._given("settled_bids") or self._cut(settle.settle(self.attributed_bids, self.cfg))
+        return self._given("settled_bids") or self._cut(settle.settle(self.attributed_bids, self.cfg), "settled_bids")
 
     # Reports --------------------------------------------------------------------
     @cached_property

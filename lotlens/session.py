@@ -1,8 +1,8 @@
 """A Spark session configured the way the pipeline expects.
 
-On a cluster, pass the cluster's own settings; this helper only fills in what
-the jobs rely on (UTC time, adaptive execution with skew handling) and leaves
-anything already set alone.
+On a cluster, pass the cluster's own session; ``configure`` sets what the jobs rely
+on (UTC time, adaptive execution with skew handling, streaming state on disk) and
+leaves all other settings alone.
 """
 
 from __future__ import annotations
@@ -17,6 +17,9 @@ REQUIRED = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Streams keep every group they have seen, which may outgrow the memory.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
@@ -35,8 +38,6 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "lotle
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.default.parallelism", str(shuffle_partitions))
         .config("spark.driver.memory", "8g")
-        .config("spark.sql.streaming.stateStore.providerClass",
-                "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider")
     )
     for key, value in REQUIRED.items():
         builder = builder.config(key, value)

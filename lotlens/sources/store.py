@@ -13,6 +13,7 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def _fs(spark: SparkSession, path: str):
@@ -46,11 +47,15 @@ def new_version_name() -> str:
     return f"v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
-def write_version(df: DataFrame, table_dir: str, sort_within: list[str] | None = None) -> str:
-    """Write ``df`` as a new version of the table and return the version's path."""
+def write_version(df: DataFrame, table_dir: str, cluster_by: list[str] | None = None) -> str:
+    """Write ``df`` as a new version of the table and return the version's path.
+
+    With ``cluster_by``, each file holds one range of these columns, in order, so a lookup
+    opens few files. Rows of one busy key are spread over neighbouring files by a hash.
+    """
     path = f"{table_dir.rstrip('/')}/{new_version_name()}"
-    if sort_within:
-        df = df.sortWithinPartitions(*sort_within)
+    if cluster_by:
+        df = df.repartitionByRange(*cluster_by, F.xxhash64(*df.columns)).sortWithinPartitions(*cluster_by)
     df.write.mode("errorifexists").parquet(path)
     return path
 

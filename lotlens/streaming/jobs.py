@@ -1,8 +1,8 @@
 """Structured Streaming jobs over the tracking tables.
 
 Each job reads its table as a file stream, keeps running aggregates in the state
-store, and after every micro-batch replaces its result table with the complete
-current answer. The checkpoint folder records which input files each batch took,
+store, and after every micro-batch adds the groups that changed to its result
+table; readers take the newest row of each group. The checkpoint folder records which input files each batch took,
 so a restarted job resumes after the last committed batch: no row is lost and
 none is counted twice. No watermark is set, so events of any lateness still
 update their group (state grows with the number of groups, not with rows).
@@ -22,6 +22,11 @@ from lotlens.functions.columns import is_blank, month_of, strip_space, url_digit
 from lotlens.sources import store
 from lotlens.sources.tables import SCHEMAS, table_path
 
+#: What the running aggregates are grouped by.
+BID_KEYS = ("program_id", "url_id", "value")
+CLICK_KEYS = ("program_id", "day", "dimension1")
+REGISTRATION_KEYS = ("program_id", "month", "channel", "session_id")
+
 
 def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream the Parquet files of one table, found as a batch read finds it.
@@ -87,18 +92,17 @@ def registrations_by_month_result(state: DataFrame) -> DataFrame:
     )
 
 
-def start_complete_table(state: DataFrame, table_path: str, checkpoint: str, *, available_now: bool = True,
-                         processing_time: str | None = None) -> StreamingQuery:
-    """Run ``state`` in complete mode, adding a new version of the table at ``table_path`` each batch.
+def start_running_table(state: DataFrame, table_path: str, checkpoint: str, *, available_now: bool = True,
+                        processing_time: str | None = None) -> StreamingQuery:
+    """Run ``state`` in update mode, adding the groups that each batch changed to the table at ``table_path``.
 
-    Readers take the newest complete version, so they never see a half-written
-    table, and a batch replayed after a restart writes the same answer again.
+    A batch that is replayed after a restart takes the place of its first attempt.
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        store.write_version(batch, table_path)
+        store.write_partition_version(batch.withColumn("_batch", F.lit(batch_id).cast("bigint")), table_path, "batch", str(batch_id))
 
-    writer = state.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(write_batch)
+    writer = state.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write_batch)
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif processing_time:
@@ -106,6 +110,12 @@ def start_complete_table(state: DataFrame, table_path: str, checkpoint: str, *,
     return writer.start()
 
 
-def read_complete_table(spark: SparkSession, table_path: str) -> DataFrame:
-    """The latest complete version written by ``start_complete_table``."""
-    return store.read_latest(spark, table_path)
+def read_running_table(state: DataFrame, table_path: str, keys: tuple[str, ...]) -> DataFrame:
+    """Every group as of its last change, with the columns of ``state``; no rows before the first batch."""
+    spark = state.sparkSession
+    changes = store.read_partitions_latest(spark, table_path, "batch")
+    if changes is None:
+        return spark.createDataFrame([], state.schema)
+    values = [c for c in state.columns if c not in keys]
+    newest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), "_batch").alias("newest"))
+    return newest.select(*keys, "newest.*").select(*state.columns)

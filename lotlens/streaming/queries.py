@@ -17,28 +17,26 @@ from lotlens.session import configure
 from lotlens.streaming import jobs
 
 
-def _run(spark: SparkSession, state: DataFrame, name: str, work_dir: str | None) -> str:
+def _run(spark: SparkSession, state: DataFrame, keys: tuple[str, ...], name: str, work_dir: str | None) -> DataFrame:
     base = work_dir or os.path.join(checkpoint_root(spark), "streams", f"{name}-{uuid.uuid4().hex}")
     table = os.path.join(base, "table")
-    query = jobs.start_complete_table(state, table, os.path.join(base, "checkpoint"))
-    query.awaitTermination()
-    return table
+    jobs.start_running_table(state, table, os.path.join(base, "checkpoint")).awaitTermination()
+    return jobs.read_running_table(state, table, keys)
 
 
 def stream_bid_dedup(spark: SparkSession, raw_dir: str, work_dir: str | None = None) -> DataFrame:
     configure(spark)
     state = jobs.bid_dedup_state(jobs.read_stream(spark, raw_dir, "tracking_events"))
-    return jobs.read_complete_table(spark, _run(spark, state, "bid_dedup", work_dir))
+    return _run(spark, state, jobs.BID_KEYS, "bid_dedup", work_dir)
 
 
 def stream_clicks_by_day(spark: SparkSession, raw_dir: str, work_dir: str | None = None) -> DataFrame:
     configure(spark)
     state = jobs.clicks_by_day_state(jobs.read_stream(spark, raw_dir, "tracking_clicks"))
-    return jobs.clicks_by_day_result(jobs.read_complete_table(spark, _run(spark, state, "clicks_by_day", work_dir)))
+    return jobs.clicks_by_day_result(_run(spark, state, jobs.CLICK_KEYS, "clicks_by_day", work_dir))
 
 
 def stream_registrations_by_month(spark: SparkSession, raw_dir: str, work_dir: str | None = None) -> DataFrame:
     configure(spark)
     state = jobs.registrations_by_month_state(jobs.read_stream(spark, raw_dir, "tracking_events"))
-    table = _run(spark, state, "registrations_by_month", work_dir)
-    return jobs.registrations_by_month_result(jobs.read_complete_table(spark, table))
+    return jobs.registrations_by_month_result(_run(spark, state, jobs.REGISTRATION_KEYS, "registrations_by_month", work_dir))

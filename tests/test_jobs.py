@@ -7,10 +7,12 @@ from datetime import datetime
 from pyspark.sql import functions as F
 
 from lotlens.functions.columns import url_digits_id
+from lotlens.functions.plan import scratch_path
 from lotlens.operators import identity, imputation
 from lotlens.plans import queries, refresh
 from lotlens.plans.full_run import run_attribution
 from lotlens.plans.stages import Stages
+from lotlens.sources import store
 from lotlens.sources.tables import SCHEMAS
 from lotlens.streaming import jobs
 
@@ -36,30 +38,31 @@ def test_url_digits_stop_at_the_very_end(spark):
 
 
 def test_stream_bid_dedup_survives_restart(spark):
-    # Made-up bid events arriving in three files; the job is stopped after the
-    # first file and restarted from its checkpoint.
+    # Made-up bid events: the job ends after the first file; two more arrive before it starts again.
     work = _scratch()
     src = os.path.join(work, "tracking_events")
     t = lambda s: datetime(2025, 3, 1, 10, 0, s)
     rows = [
+        ("4410", None, "bid", "placed", None, "7", "SEK", None, 13, t(2), t(2)),
         ("4410", "https://h.example/lot/5", "bid", "placed", None, " 100 ", "SEK", "other", 11, t(3), t(4)),
         ("4410", "https://h.example/lot/5", "bid", "placed", None, "100", "SEK", "other", 12, t(1), t(9)),
         ("4410", "https://h.example/lot/5", "bid", "placed", None, "100", "SEK", "other", None, t(1), t(9)),
-        ("4410", None, "bid", "placed", None, "7", "SEK", None, 13, t(2), t(2)),
         ("4410", "https://h.example/lot/5", "lot", "view", None, None, None, None, 14, t(2), t(2)),
     ]
-    schema = SCHEMAS["tracking_events"]
-    for i, chunk in enumerate([rows[:1], rows[1:3], rows[3:]]):
-        spark.createDataFrame(chunk, schema).coalesce(1).write.parquet(os.path.join(src, f"part{i}"))
     table, ckpt = os.path.join(work, "table"), os.path.join(work, "ckpt")
-    # The file source reads the table folder's files; each part folder is one arrival.
-    stream = lambda: spark.readStream.schema(schema).option("recursiveFileLookup", "true").option("maxFilesPerTrigger", 1).parquet(src)
-    q = jobs.start_complete_table(jobs.bid_dedup_state(stream()), table, ckpt)
-    q.awaitTermination()
-    q = jobs.start_complete_table(jobs.bid_dedup_state(stream()), table, ckpt)
-    q.awaitTermination()
-    got = {(r["url_id"], r["value"]): (r["events"], r["first_session_id"]) for r in jobs.read_complete_table(spark, table).collect()}
-    assert got == {(5, "100"): (3, None), (None, "7"): (1, 13)}
+
+    def arrive_and_run(*parts):
+        for part in parts:
+            spark.createDataFrame(part, SCHEMAS["tracking_events"]).coalesce(1).write.mode("append").parquet(src)
+        state = jobs.bid_dedup_state(jobs.read_stream(spark, work, "tracking_events", files_per_batch=1))
+        jobs.start_running_table(state, table, ckpt).awaitTermination()
+        found = jobs.read_running_table(state, table, jobs.BID_KEYS).collect()
+        return {(r["url_id"], r["value"]): (r["events"], r["first_session_id"]) for r in found}
+
+    assert arrive_and_run(rows[:2]) == {(5, "100"): (1, 11), (None, "7"): (1, 13)}
+    assert arrive_and_run(rows[2:3], rows[3:]) == {(5, "100"): (3, None), (None, "7"): (1, 13)}
+    changes = store.read_partitions_latest(spark, table, "batch")
+    assert changes.where("value = '7'").count() == 1  # later batches leave the other group alone
 
 
 def test_streaming_queries_match_batch(spark, sf0001):
@@ -108,14 +111,15 @@ def test_learned_imputation_beats_majority(spark, sf001):
     assert result["accuracy"] > result["majority_accuracy"]
 
 
-def test_full_run_resumes_and_is_stable(spark, sf0001):
+def test_full_run_resumes_and_is_stable(spark, sf001):
     out = _scratch()
-    first = {r["table_name"]: r["row_count"] for r in run_attribution(spark, sf0001, out, stop_after="clean_bids").collect()}
-    assert list(first)[-1] == "clean_bids"
-    full = {r["table_name"]: r["row_count"] for r in run_attribution(spark, sf0001, out).collect()}
+    first = {r["table_name"]: r["row_count"] for r in run_attribution(spark, sf001, out, stop_after="clean_bids").collect()}
+    assert list(first)[-1] == "clean_bids" and first["clean_bids"] > 0
+    full = {r["table_name"]: r["row_count"] for r in run_attribution(spark, sf001, out).collect()}
     assert len(full) == 16 and full["clean_bids"] == first["clean_bids"]
-    st = Stages(spark, sf0001)
-    assert full["attributed_bids"] == st.attributed_bids.count()
+    assert all(len(os.listdir(os.path.join(out, name))) == 1 for name in full)  # no stage was done twice
+    st = Stages(spark, sf001)
+    assert full["attributed_bids"] == st.attributed_bids.count() > 0
     assert full["channel_funnel"] % 16 == 0
 
 
@@ -131,6 +135,37 @@ def test_month_by_month_equals_full_run(spark, sf001):
     assert built.exceptAll(full).count() == 0 and full.exceptAll(built).count() == 0
 
 
+def test_refresh_of_the_newest_month_equals_the_full_tables(spark, sf001):
+    out = _scratch()
+    written = queries.monthly_incremental_refresh(spark, sf001, out).collect()
+    assert {r["table_name"] for r in written} == {"attributed_bids", "settled_bids"}
+    st = Stages(spark, sf001)
+    for r in written:
+        full = getattr(st, r["table_name"]).where(F.col("month") == r["month"])
+        built = refresh.read_table(spark, out, r["table_name"]).select(*full.columns)
+        assert built.count() == r["row_count"] > 0
+        assert built.exceptAll(full).count() == 0 and full.exceptAll(built).count() == 0
+
+
+def test_stage_queries_write_their_tables(spark, sf001):
+    queries.lot_price_tiers(spark, sf001)
+    got = queries.lot_price_tiers(spark, sf001)
+    table = store.read_latest(spark, scratch_path(spark, "tables", "lot_price_tiers"))
+    assert table.inputFiles() == got.inputFiles() and got.count() > 0
+    assert got.exceptAll(Stages(spark, sf001).lot_price_tiers).count() == 0
+
+
+def test_tables_are_laid_out_by_key(spark):
+    rows = spark.range(3000).select(F.when(F.col("id") < 1000, 7).otherwise(F.col("id") % 100).alias("lot_id"), "id")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    path = store.write_version(rows, _scratch(), ["lot_id"])
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    files = spark.read.parquet(path).groupBy(F.input_file_name().alias("file"))
+    ranges = sorted((r["a"], r["b"]) for r in files.agg(F.min("lot_id").alias("a"), F.max("lot_id").alias("b")).collect())
+    assert all(b <= a for (_, b), (a, _) in zip(ranges, ranges[1:]))
+    assert sum(a <= 7 <= b for a, b in ranges) > 1  # the busy key is in several files
+
+
 def test_funnel_by_house_matches_single_house_run(spark, sf0001):
     by_house = queries.funnel_by_house(spark, sf0001)
     counts = {r["house_id"]: r["count"] for r in by_house.groupBy("house_id").count().collect()}

@@ -2,7 +2,7 @@
 
 import pytest
 
-from lotlens.plans import queries
+from lotlens.plans.stages import Stages
 
 
 def plan_text(df) -> str:
@@ -11,15 +11,21 @@ def plan_text(df) -> str:
 
 @pytest.mark.parametrize("name", ["clean_bids", "attributed_bids", "settled_bids", "lot_uplift", "channel_funnel"])
 def test_core_plans_stay_in_the_jvm(spark, sf0001, name):
-    text = plan_text(getattr(queries, name)(spark, sf0001))
+    text = plan_text(getattr(Stages(spark, sf0001), name))
     assert "EvalPython" not in text and "PythonUDF" not in text
     assert "CartesianProduct" not in text
 
 
 def test_extraction_filters_are_pushed_to_the_scan(spark, sf0001):
     spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
-    text = plan_text(queries.raw_tracked_bids(spark, sf0001))
+    text = plan_text(Stages(spark, sf0001).raw_tracked_bids)
     pushed = text.split("PushedFilters: [")[1].split("]")[0]
     for f in ("EqualTo(program_id,4410)", "EqualTo(category,bid)", "EqualTo(action,placed)", "GreaterThanOrEqual(event_ts"):
         assert f in pushed, f
     assert "ingest_ts" not in text.split("ReadSchema")[1].split("\n")[0]
+
+
+def test_audit_log_is_cut_down_before_it_is_aggregated(spark, sf0001):
+    plan = Stages(spark, sf0001).raw_lot_results._jdf.queryExecution().optimizedPlan().toString()
+    below = plan[plan.index("min(current_high_bid") :]
+    assert "LeftSemi" in below.split("Relation")[0]
