@@ -36,23 +36,17 @@ def majority_source(matched: DataFrame, cfg: RunConfig) -> DataFrame:
     return agg.select(*cfg.scope, "user_id", "n_focal", "n_other", inferred.alias("inferred_source"))
 
 
-def impute_source(df: DataFrame, majority: DataFrame, salt_buckets: int = 64, scope: list[str] | None = None) -> DataFrame:
+def impute_source(df: DataFrame, majority: DataFrame, scope: list[str] | None = None) -> DataFrame:
     """Fill NULL sources from the user's usual channel; unknown users stay NULL.
 
-    One join on (user, salt): rows that need a lookup carry salt 0 and meet the
-    user's single majority row; every other row gets a non-zero salt, never
-    matches, and is spread over ``salt_buckets`` partitions, so anonymous rows
-    (one NULL key) and busy users do not pile into a single join task.
+    Only rows that lack a source and have a user are joined to the users' channels; all
+    others, anonymous rows included, stay where they are. ``df`` is read twice, so it
+    should be a written table.
     """
     needs = F.col("source").isNull() & F.col("user_id").isNotNull()
-    spread = 1 + F.pmod(F.xxhash64("lot_id", "value", "event_ts", "session_id"), F.lit(salt_buckets))
-    left = df.withColumn("_salt", F.when(needs, F.lit(0).cast("bigint")).otherwise(spread))
-    scope = list(scope or [])
-    lookup = majority.select(
-        *scope, "user_id", F.lit(0).cast("bigint").alias("_salt"), F.col("inferred_source").alias("_inferred")
-    )
-    joined = left.join(lookup, [*scope, "user_id", "_salt"], "left")
-    return joined.withColumn("source", F.coalesce("source", "_inferred")).select(*df.columns)
+    keys = [*(scope or []), "user_id"]
+    found = df.where(needs).join(majority.select(*keys, "inferred_source"), keys, "left")
+    return df.where(~needs).unionByName(found.withColumn("source", F.col("inferred_source")).select(*df.columns))
 
 
 def first_touch(df: DataFrame, cfg: RunConfig) -> DataFrame:

@@ -1,14 +1,9 @@
 """Identity clusters: browser sessions and back-office users linked by matched bids.
 
-Sessions and users are the two sides of a bipartite graph with one edge per
-matched (session, user) pair. Connected components are found by minimum-label
-propagation: every user starts with its own id, each session takes the smallest
-label of its users, each user the smallest label of its sessions, until no label
-changes. Every round is two joins and two ``min`` aggregates over the edge list
-(combined map-side, so a shared session with thousands of users is reduced
-before the shuffle), and each round's labels are written out, so the plan never
-grows with the number of rounds. Rounds needed grow with the graph's diameter,
-not its size.
+Sessions and users are the two sides of a graph with one edge per matched (session,
+user) pair. Each user is tied to the smallest user of each of its sessions, which
+leaves a graph of users alone with the same components and no more edges. A session
+that thousands of users share is a star there, not all pairs of them.
 """
 
 from __future__ import annotations
@@ -16,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lotlens.functions.graph import components
 from lotlens.functions.plan import cut_lineage
 
 
@@ -29,28 +25,20 @@ def link_edges(matched: DataFrame) -> DataFrame:
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """(session_id, cluster_id) with cluster_id the smallest user id in the session's component."""
-    edges = cut_lineage(edges, "identity-edges")
-    user_labels = cut_lineage(edges.select("user_id").distinct().withColumn("label", F.col("user_id")), "identity-users")
-    while True:
-        session_labels = edges.join(user_labels, "user_id").groupBy("session_id").agg(F.min("label").alias("label"))
-        proposed = edges.join(session_labels, "session_id").groupBy("user_id").agg(F.min("label").alias("new_label"))
-        updated = cut_lineage(
-            user_labels.join(proposed, "user_id", "left").select(
-                "user_id", F.least("label", F.coalesce("new_label", "label")).alias("label"),
-                (F.col("new_label") < F.col("label")).alias("changed"),
-            ),
-            "identity-users",
-        )
-        user_labels = updated.select("user_id", "label")
-        if updated.where(F.col("changed")).limit(1).count() == 0:
-            break
-    return edges.join(user_labels, "user_id").groupBy("session_id").agg(F.min("label").alias("cluster_id"))
+    """(session_id, cluster_id) with cluster_id the smallest user id in the session's component.
+
+    ``edges`` is read more than once, so it should be a written table.
+    """
+    first = edges.groupBy("session_id").agg(F.min("user_id").alias("first_user"))
+    roots = components(edges.join(first, "session_id"), "user_id", "first_user")
+    return first.join(roots, F.col("first_user") == F.col("node"), "left").select(
+        "session_id", F.coalesce("root", "first_user").alias("cluster_id")
+    )
 
 
 def session_clusters(matched: DataFrame) -> DataFrame:
     """Per session in the graph: its cluster and the cluster's numbers of users and sessions."""
-    edges = link_edges(matched)
+    edges = cut_lineage(link_edges(matched), "identity-edges")
     sessions = cut_lineage(connected_components(edges), "identity-sessions")
     users = edges.join(sessions, "session_id").select("cluster_id", "user_id").distinct()
     sizes_u = users.groupBy("cluster_id").agg(F.count("*").alias("cluster_users"))

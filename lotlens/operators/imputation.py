@@ -2,10 +2,11 @@
 
 Features describe how often the row's user, session and lot were seen on the
 focal channel among rows whose source is known: smoothed shares plus log counts.
-For training rows the row's own label is left out of its counts, so the model
-cannot read its answer from its features. Counts are three grouped aggregates
-joined back by key; training and scoring are Spark ML (logistic regression), so
-every step runs distributed.
+A part of the known rows is held out before anything is counted, so no feature
+holds a label that accuracy is measured on. For training rows the row's own label
+is left out of its counts, so the model cannot read its answer from its features.
+Counts are three grouped aggregates joined back by key; training and scoring are
+Spark ML (logistic regression), so every step runs distributed.
 """
 
 from __future__ import annotations
@@ -17,50 +18,63 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotlens.config import RunConfig
+from lotlens.functions.plan import cut_lineage
 
 KEYS = {"user": "user_id", "session": "session_id", "lot": "lot_id"}
 FEATURES = [f"{k}_{f}" for k in KEYS for f in ("share", "log_known", "seen")]
 
 
+#: One in so many rows with a known source is held out.
+HOLDOUT_SHARE = 5
+
+
 def _labelled(rows: DataFrame, cfg: RunConfig) -> DataFrame:
+    """Marks rows with a known source, those held out of them, and those whose labels are counted."""
+    row_hash = F.xxhash64("lot_id", "value", "event_ts", "session_id", "url")
     known = F.coalesce(F.col("source").isin(cfg.focal_source, cfg.other_source), F.lit(False))
-    focal = F.coalesce(F.col("source") == cfg.focal_source, F.lit(False))
+    held = known & (F.pmod(row_hash, F.lit(HOLDOUT_SHARE)) == 0)
     return rows.withColumns(
         {
-            "_known": known.cast("int"),
-            "_focal": focal.cast("int"),
-            "_row_id": F.xxhash64("lot_id", "value", "event_ts", "session_id", "url"),
+            "_salt": 1 + F.pmod(row_hash, F.lit(64)),
+            "_held": held,
+            "_known": known,
+            "_counted": (known & ~held).cast("int"),
+            "_focal": F.coalesce(F.col("source") == cfg.focal_source, F.lit(False)).cast("int"),
         }
     )
 
 
 def feature_rows(tracked: DataFrame, cfg: RunConfig) -> DataFrame:
-    """Tracked rows with leave-one-out channel features of their user, session and lot."""
+    """Tracked rows with channel features of their user, session and lot, written once for training and scoring.
+
+    Rows without a key have no counts to look up: a salt spreads them over the join's tasks.
+    """
     rows = _labelled(tracked, cfg)
+    labelled = rows.where(F.col("_counted") == 1)
     for name, key in KEYS.items():
-        counts = rows.where(F.col(key).isNotNull()).groupBy(key).agg(
-            F.sum("_known").alias(f"_{name}_known"), F.sum(F.col("_focal") * F.col("_known")).alias(f"_{name}_focal")
-        )
-        rows = rows.join(counts, key, "left")
-        own = F.when(F.col(key).isNotNull(), F.col("_known")).otherwise(F.lit(0))
-        known = F.coalesce(F.col(f"_{name}_known"), F.lit(0)) - own
-        focal = F.coalesce(F.col(f"_{name}_focal"), F.lit(0)) - F.col("_focal") * own
+        counts = labelled.where(F.col(key).isNotNull()).groupBy(key).agg(
+            F.count("*").alias("_n"), F.sum("_focal").alias("_n_focal")
+        ).withColumn("_at", F.lit(0).cast("long"))
+        at = F.when(F.col(key).isNull(), F.col("_salt")).otherwise(F.lit(0)).cast("long")
+        rows = rows.withColumn("_at", at).join(counts, [key, "_at"], "left")
+        own = F.when(F.col(key).isNotNull(), F.col("_counted")).otherwise(F.lit(0))
+        known = F.coalesce("_n", F.lit(0)) - own
+        focal = F.coalesce("_n_focal", F.lit(0)) - F.col("_focal") * own
         rows = rows.withColumns(
             {
                 f"{name}_share": ((focal + 1) / (known + 2)).cast("double"),
                 f"{name}_log_known": F.log1p(known.cast("double")),
                 f"{name}_seen": (known > 0).cast("double"),
             }
-        ).drop(f"_{name}_known", f"_{name}_focal")
+        ).drop("_n", "_n_focal", "_at")
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
-    return assembler.transform(rows)
+    return assembler.transform(cut_lineage(rows.drop("_salt"), "imputation-features"))
 
 
-def split(features: DataFrame, holdout_share: int = 5) -> tuple[DataFrame, DataFrame]:
-    """Known rows split deterministically: every ``holdout_share``-th row (by hash) is held out."""
-    known = features.where(F.col("_known") == 1).withColumn("label", F.col("_focal").cast("double"))
-    held = F.pmod(F.col("_row_id"), F.lit(holdout_share)) == 0
-    return known.where(~held), known.where(held)
+def split(features: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Known rows to train on, and those held out."""
+    known = features.where("_known").withColumn("label", F.col("_focal").cast("double"))
+    return known.where("not _held"), known.where("_held")
 
 
 def train(training: DataFrame) -> LogisticRegressionModel:

@@ -72,7 +72,7 @@ def run_attribution(spark: SparkSession, raw_dir: str, out_dir: str, cfg: RunCon
     for stage in STAGE_ORDER:
         if stage in done:
             continue
-        stages = Stages(spark, raw_dir, cfg, overrides=written, check_grain=False, materialize=False)
+        stages = Stages(spark, raw_dir, cfg, overrides=written, check_grain=False, writing=stage)
         df = getattr(stages, stage)
         path = store.write_version(df, f"{out_dir.rstrip('/')}/{stage}", CLUSTER_KEYS.get(stage))
         table = spark.read.parquet(path)

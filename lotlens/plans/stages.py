@@ -43,24 +43,23 @@ def assert_unique(df: DataFrame, keys: list[str], what: str) -> None:
 class Stages:
     def __init__(self, spark: SparkSession, raw_dir: str, cfg: RunConfig = DEFAULT,
                  overrides: dict[str, DataFrame] | None = None, check_grain: bool = True,
-                 materialize: bool = True):
+                 writing: str | None = None):
         self.spark = spark
         self.raw = RawTables(spark, raw_dir)
         self.cfg = cfg
         self.overrides = dict(overrides or {})
         self.check_grain = check_grain
-        self.materialize = materialize
-        self._writing: str | None = None
+        self._writing = writing
 
     def _cut(self, df: DataFrame, name: str | None = None) -> DataFrame:
         """Checkpoint a stage that later stages read several times.
 
         Later operators reference their input more than once (a per-group aggregate
         joined back, kept rows unioned with new ones). Without a cut the plan would
-        repeat the whole upstream chain in every branch. The stage that ``table`` is
-        about to write needs none.
+        repeat the whole upstream chain in every branch. The stage about to be
+        written as a table (``writing``) needs none.
         """
-        return cut_lineage(df) if self.materialize and (name is None or name != self._writing) else df
+        return cut_lineage(df) if name is None or name != self._writing else df
 
     def table(self, name: str) -> DataFrame:
         """The stage written as the newest version of its table, ``tables/<name>`` under the checkpoint folder.

@@ -6,6 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import functions as F
 
+from lotlens.config import DEFAULT
 from lotlens.functions.columns import url_digits_id
 from lotlens.functions.plan import scratch_path
 from lotlens.operators import identity, imputation
@@ -102,6 +103,40 @@ def test_connected_components_match_union_find(spark):
     assert got == _components_brute_force(edges)
 
 
+def test_long_chains_of_sessions_are_one_cluster(spark):
+    # Made-up graph: session i is shared by users i and i + 1.
+    chain = spark.range(200).select(F.col("id").alias("session_id"), F.explode(F.array("id", F.col("id") + 1)).alias("user_id"))
+    rows = chain.withColumn("is_matched", F.lit(True))
+    got = identity.session_clusters(rows).distinct()
+    assert {tuple(r)[1:] for r in got.collect()} == {(0, 201, 200)} and got.count() == 200
+
+
+def test_held_out_sources_enter_no_feature(spark):
+    schema = "lot_id long, value long, event_ts timestamp, session_id long, url string, user_id long, source string"
+    rows = [(i % 7, i, None, i % 5 or None, "u", i % 3 or None, ("focal", "other")[i % 2]) for i in range(60)]
+    rows = [(*r[:-1], DEFAULT.focal_source if r[-1] == "focal" else DEFAULT.other_source) for r in rows]
+    rows += [(1, 100, None, None, "u", None, None)]
+
+    def features(rows):
+        found = imputation.feature_rows(spark.createDataFrame(rows, schema), DEFAULT)
+        return {r["value"]: (r["_held"], r["features"]) for r in found.collect()}
+
+    before = features(rows)
+    held = {value for value, (is_held, _) in before.items() if is_held}
+    swap = {DEFAULT.focal_source: DEFAULT.other_source, DEFAULT.other_source: DEFAULT.focal_source}
+    after = features([(*r[:-1], swap[r[-1]]) if r[1] in held else r for r in rows])
+    assert 0 < len(held) < 30 and len(before) == 61
+    assert before == after
+
+
+def test_imputation_gives_every_row_without_a_source_one(spark, sf001):
+    st = Stages(spark, sf001)
+    tracked = st.reconciled.where(F.col("url").isNotNull())
+    got = imputation.impute_sources(tracked, st.cfg)
+    assert got.count() == tracked.where(F.col("source").isNull()).count() > 0
+    assert got.where(~F.col("focal_probability").between(0, 1) | F.col("predicted_source").isNull()).count() == 0
+
+
 def test_learned_imputation_beats_majority(spark, sf001):
     st = Stages(spark, sf001)
     features = imputation.feature_rows(st.reconciled.where(F.col("url").isNotNull()), st.cfg)
@@ -180,7 +215,6 @@ def test_house_scope_equals_separate_run(spark, sf0001):
     """Attribution and settlement with a house scope match a separate run of one house."""
     from dataclasses import replace
 
-    from lotlens.config import DEFAULT
     from lotlens.plans.by_house import client_houses
 
     houses = tuple(client_houses(spark, sf0001))
