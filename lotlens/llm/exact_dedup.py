@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotlens.functions.plan import write_stage
-from lotlens.llm.rows import SPACES, numbered, without
+from lotlens.llm.rows import SPACES, held, numbered, without
 
 #: The directory never has more than 2 ** DIRECTORY_BITS slots.
 DIRECTORY_BITS = 16
@@ -53,8 +53,13 @@ def duplicate_groups(
     each group keeps exactly one row. ``_row`` is the row's number as ``numbered`` gives it.
     An empty table gives an empty one. Other columns play no part.
     """
-    rows = numbered(
-        docs, doc_id=F.col(doc_id), n_chars=F.length(F.coalesce(text, F.lit(""))), body=normalised(F.col(text))
+    return _groups(numbered(docs, doc_id=F.col(doc_id), text=F.col(text)), bucket_entries)
+
+
+def _groups(texts: DataFrame, bucket_entries: int = BUCKET_ENTRIES) -> DataFrame:
+    """``duplicate_groups`` of rows with the columns _row, doc_id and text."""
+    rows = texts.select(
+        "_row", "doc_id", F.length(F.coalesce("text", F.lit(""))).alias("n_chars"), normalised(F.col("text")).alias("body")
     ).withColumns({"key": F.xxhash64("body"), "check": F.xxhash64(F.lit(1), "body")})
     narrow, _ = write_stage(rows.drop("body"), "text-keys")
     # Grouping by key and body compares the bytes of texts under one key. The second hash tells
@@ -78,4 +83,6 @@ def duplicate_groups(
 
 def drop_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """The rows of ``docs`` that stay, with all their columns."""
-    return without(docs, duplicate_groups(docs, doc_id, text).where(~F.col("kept")))
+    rows = held(docs)
+    texts = rows.select("_row", F.col("row")[doc_id].alias("doc_id"), F.col("row")[text].alias("text"))
+    return without(rows, _groups(texts).where(~F.col("kept")))

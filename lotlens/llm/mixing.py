@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotlens.functions.plan import write_stage
-from lotlens.llm.rows import SPACES, numbered
+from lotlens.llm.rows import SPACES, held
 
 BLOCKS = 256
 #: A plan of fewer rows, about 100 bytes each, is sent to all executors; a larger one is joined by a shuffle.
@@ -71,7 +71,7 @@ def mix(
     need more than ``max_repeats`` passes. Rows without a source are a source of their own,
     empty texts count one token, repeated rows count each. An empty table gives an empty mix.
     """
-    rows = numbered(docs, row=F.struct("*"), source=F.col(source), tokens=n_tokens(F.col(text))).withColumn(
+    rows = held(docs, source=F.col(source), tokens=n_tokens(F.col(text))).withColumn(
         "block", F.pmod(F.xxhash64("_row"), F.lit(blocks)).cast("int")
     )
     by_block, _ = write_stage(rows.groupBy("source", "block").agg(F.sum("tokens").alias("tokens")), "mix-blocks")

@@ -21,15 +21,20 @@ def numbered(rows: DataFrame, **columns: Column) -> DataFrame:
     """The given columns with a number for each row in ``_row``.
 
     Ids may be null or repeated, so rows that have to be found again later go by this
-    number. It follows the place in the table: ``rows`` has to be read from files (or
-    local data), where a second read and a retried task see the same rows in the same
-    partitions.
+    number. It follows the partitions, and Spark cuts the same files into others when the
+    number of cores changes. So numbers from one read fit no other read: rows that are
+    looked up by number later come from ``held``.
     """
     return rows.select(F.monotonically_increasing_id().alias("_row"), *(c.alias(k) for k, c in columns.items()))
 
 
+def held(rows: DataFrame, **columns: Column) -> DataFrame:
+    """``_row``, all columns as the struct ``row``, and the given columns, written once so that each row keeps its number."""
+    return write_stage(numbered(rows, row=F.struct("*"), **columns), "numbered-rows")[0]
+
+
 def without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``rows`` less those whose number, as ``numbered`` gives it, is in ``dropped``; all columns stay.
+    """The rows of a table from ``held``, less those whose number is in ``dropped``; all their own columns stay.
 
     Up to ``SMALL`` numbers, 8 bytes each, go to all executors and the rows stay where they are;
     more are joined by a shuffle.
@@ -37,7 +42,7 @@ def without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
     dropped, _ = write_stage(dropped.select("_row"), "dropped-rows")
     if dropped.count() <= SMALL:
         dropped = F.broadcast(dropped)
-    return numbered(rows, row=F.struct("*")).join(dropped, "_row", "left_anti").select("row.*")
+    return rows.join(dropped, "_row", "left_anti").select("row.*")
 
 
 def held_out(doc_id: Column) -> Column:
