@@ -2,8 +2,9 @@
 
 Features describe how often the row's user, session and lot were seen on the
 focal channel among rows whose source is known: smoothed shares plus log counts.
-A part of the known rows is held out before anything is counted, so no feature
-holds a label that accuracy is measured on. For training rows the row's own label
+To measure accuracy, a part of the known rows is held out before anything is counted,
+so no feature holds a label that accuracy is measured on. Predictions count and learn
+from all known rows. For training rows the row's own label
 is left out of its counts, so the model cannot read its answer from its features.
 Counts are three grouped aggregates joined back by key; training and scoring are
 Spark ML (logistic regression), so every step runs distributed.
@@ -28,11 +29,11 @@ FEATURES = [f"{k}_{f}" for k in KEYS for f in ("share", "log_known", "seen")]
 HOLDOUT_SHARE = 5
 
 
-def _labelled(rows: DataFrame, cfg: RunConfig) -> DataFrame:
+def _labelled(rows: DataFrame, cfg: RunConfig, hold_out: bool) -> DataFrame:
     """Marks rows with a known source, those held out of them, and those whose labels are counted."""
     row_hash = F.xxhash64("lot_id", "value", "event_ts", "session_id", "url")
     known = F.coalesce(F.col("source").isin(cfg.focal_source, cfg.other_source), F.lit(False))
-    held = known & (F.pmod(row_hash, F.lit(HOLDOUT_SHARE)) == 0)
+    held = known & (F.pmod(row_hash, F.lit(HOLDOUT_SHARE)) == 0) & F.lit(hold_out)
     return rows.withColumns(
         {
             "_salt": 1 + F.pmod(row_hash, F.lit(64)),
@@ -44,12 +45,13 @@ def _labelled(rows: DataFrame, cfg: RunConfig) -> DataFrame:
     )
 
 
-def feature_rows(tracked: DataFrame, cfg: RunConfig) -> DataFrame:
+def feature_rows(tracked: DataFrame, cfg: RunConfig, hold_out: bool = True) -> DataFrame:
     """Tracked rows with channel features of their user, session and lot, written once for training and scoring.
 
+    Without ``hold_out``, no row is held out and all known rows are counted.
     Rows without a key have no counts to look up: a salt spreads them over the join's tasks.
     """
-    rows = _labelled(tracked, cfg)
+    rows = _labelled(tracked, cfg, hold_out)
     labelled = rows.where(F.col("_counted") == 1)
     for name, key in KEYS.items():
         counts = labelled.where(F.col(key).isNotNull()).groupBy(key).agg(
@@ -94,7 +96,7 @@ def accuracy(model: LogisticRegressionModel, rows: DataFrame) -> DataFrame:
 
 def impute_sources(tracked: DataFrame, cfg: RunConfig) -> DataFrame:
     """Predicted channel for every tracked row whose source is missing, with its probability."""
-    features = feature_rows(tracked, cfg)
+    features = feature_rows(tracked, cfg, hold_out=False)
     training, _ = split(features)
     model = train(training)
     targets = features.where(F.col("source").isNull())

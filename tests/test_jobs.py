@@ -129,6 +129,15 @@ def test_held_out_sources_enter_no_feature(spark):
     assert before == after
 
 
+def test_predictions_use_all_known_sources(spark):
+    # Made-up bids: one or two of each user on one channel, and one without a source.
+    schema = "lot_id long, value long, event_ts timestamp, session_id long, url string, user_id long, source string"
+    channel = (DEFAULT.focal_source, DEFAULT.other_source)
+    rows = [(None, 3 * u + k, None, None, "u", u, channel[u % 2] if k else None) for u in range(200) for k in range(2 + u // 100)]
+    got = imputation.impute_sources(spark.createDataFrame(rows, schema), DEFAULT).collect()
+    assert {r["user_id"]: r["predicted_source"] for r in got} == {u: channel[u % 2] for u in range(200)}
+
+
 def test_imputation_gives_every_row_without_a_source_one(spark, sf001):
     st = Stages(spark, sf001)
     tracked = st.reconciled.where(F.col("url").isNotNull())
