@@ -2,8 +2,9 @@
 
 Patterns give the certain findings. Beside them, every long mixed string is a candidate.
 Placeholders and sample keys from manuals are copied into many repositories of many owners;
-a real credential stays with one owner. So candidates are counted over the whole corpus by
-distinct owner and repository, by their hash, and the rare ones are reported as ``live``.
+a real credential stays with one owner, however often that owner repeats it. So candidates are
+counted over the whole corpus by distinct owner and repository, by their hash, and those of few
+owners are reported as ``live``.
 """
 
 from __future__ import annotations
@@ -58,8 +59,8 @@ def scan(
     """Per row: the columns ``kept`` and ``spans``, ordered, each with start, rank, end, owners and repositories.
 
     ``rank`` is the place of the span's kind in ``KINDS``; ``end`` is exclusive. Pattern spans
-    are always there. A candidate of at most ``max_owners`` owners and ``max_repositories``
-    repositories adds a ``live`` span, with the numbers. A null text has no spans, a null owner or
+    are always there. A candidate of one owner adds a ``live`` span, with the numbers, and so does one of
+    at most ``max_owners`` owners with ``max_repositories`` repositories each on average. A null text has no spans, a null owner or
     repository is one like any other, repeated rows have the same spans and count once.
     """
     rows = numbered(docs, **kept, _repository=repository, _owner=owner, _text=F.col(text))
@@ -87,7 +88,7 @@ def scan(
         each.select("hash", "_owner", "_repository").distinct()
         .groupBy("hash", "_owner").agg(F.count("*").alias("repositories"))
         .groupBy("hash").agg(F.count("*").alias("owners"), F.sum("repositories").alias("repositories"))
-        .where((F.col("owners") <= max_owners) & (F.col("repositories") <= max_repositories))
+        .where((F.col("owners") == 1) | (F.col("owners") <= max_owners) & (F.col("repositories") <= max_repositories * F.col("owners")))
     )
     span = lambda rank: F.struct("start", rank.cast("int").alias("rank"), "end", "owners", "repositories")
     live = each.join(spread, "hash").groupBy("_row").agg(F.collect_list(span(F.lit(len(PATTERNS)))).alias("live"))
