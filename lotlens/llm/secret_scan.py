@@ -32,12 +32,26 @@ PATTERNS = (
 )
 KINDS = (*(kind for kind, *_ in PATTERNS), "live")
 MIXED = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}")
+PIECE = re.compile("[A-Za-z0-9]{20,}")
 #: Every finding contains a match of this, and few texts do; Arrow checks it much faster than Python.
 POSSIBLE = r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=]|AKIA[A-Z0-9]|[A-Za-z0-9+/_=-]{20}"""
 SPANS = "array<struct<start: long, rank: int, end: long>>"
 CANDIDATES = "array<struct<start: long, end: long, hash: binary>>"
 
 
+def key_like(run: str) -> bool:
+    """Whether a run's characters are mixed as in generated keys, and not as in words joined by signs, or numbers."""
+    if len(set(run)) < 8 or not re.search("[A-Za-z]", run):
+        return False
+    lower, upper = len(re.findall("[a-z]", run)), len(re.findall("[A-Z]", run))
+    digits = len(re.findall("[0-9]+", run))
+    if not digits:
+        # Words have few capitals, random letters as many as small ones.
+        return min(lower, upper) * 5 >= len(run)
+    # Words of one case with a number or two are joined by signs; keys of one case are in one piece.
+    return digits >= 3 or (lower > 0 and upper > 0) or any(re.search("[0-9]", x) and re.search("[A-Za-z]", x) for x in PIECE.findall(run))
+
+
 def find(text: str) -> tuple[list[dict], list[dict]]:
     """Spans of the patterns, and candidates with their hashes; positions count characters."""
     spans, values = [], {}
@@ -47,8 +61,7 @@ def find(text: str) -> tuple[list[dict], list[dict]]:
                 spans.append({"start": m.start(), "rank": rank, "end": m.end()})
                 values[m.span(group)] = m[group]
     for m in MIXED.finditer(text):
-        # Letters and digits in turn, as generated keys have them; not words joined by signs, or numbers.
-        if len(re.findall(r"[0-9]+", m[0])) >= 3 and len(set(m[0])) >= 10 and re.search("[A-Za-z]", m[0]):
+        if key_like(m[0]):
             values[m.span()] = m[0]
     return spans, [{"start": a, "end": b, "hash": hashlib.sha256(v.encode()).digest()} for (a, b), v in sorted(values.items())]
 
