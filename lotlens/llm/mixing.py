@@ -5,14 +5,14 @@ exponent 1 the mix is the corpus itself; towards 0 all sources weigh the same. T
 exponent is found by bisection: the most even mix that repeats no source more often than
 ``max_repeats`` times, or the one that has a given entropy. The largest source is passed
 once, the others as often as their weights ask. A fractional pass takes a source's blocks
-of rows in random order until its budget of tokens is spent.
+of rows in random order, each if it fits in what is left of its budget of tokens.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotlens.functions.plan import write_stage
@@ -59,6 +59,19 @@ def exponent_for_entropy(shares: DataFrame, entropy: float) -> float:
     return (low + high) / 2
 
 
+def fitting(blocks: Column, budget: Column) -> Column:
+    """Of an array of blocks (place, block, tokens), those that fit in the budget when each is tried in turn."""
+    none = F.array().cast("array<struct<place: long, block: int, tokens: long>>")
+    return F.aggregate(
+        blocks, F.struct(F.lit(0).cast("long").alias("spent"), none.alias("taken")),
+        lambda so_far, b: F.when(
+            so_far["spent"] + b["tokens"] <= budget,
+            F.struct((so_far["spent"] + b["tokens"]).alias("spent"), F.concat(so_far["taken"], F.array(b)).alias("taken")),
+        ).otherwise(so_far),
+        lambda so_far: so_far["taken"],
+    )
+
+
 def mix(
     docs: DataFrame, source: str = "source", text: str = "text", *,
     max_repeats: float = 4.0, entropy: float | None = None, blocks: int = BLOCKS, seed: int = 0,
@@ -88,13 +101,14 @@ def mix(
     norm = (weights.agg(F.sum("raw")).first()[0] or 1.0)
 
     order = F.xxhash64(F.lit(seed), "pass", "source", "block")
-    so_far = F.sum("tokens").over(Window.partitionBy("source", "pass").orderBy("place", "block"))
+    budget = (F.col("passes") - F.col("pass") + 1 + ROUNDING) * F.col("source_tokens")
     plan = (
         by_block.join(weights.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of")))
         .withColumn("pass", F.explode(F.sequence(F.lit(1), F.ceil("passes").cast("int"))))
-        .withColumn("place", order)
-        .withColumn("so_far", so_far)
-        .where(F.col("so_far") <= (F.col("passes") - F.col("pass") + 1 + ROUNDING) * F.col("source_tokens"))
+        .withColumns({"place": order, "budget": budget})
+        .groupBy("source", "pass", "raw", "budget")
+        .agg(F.array_sort(F.collect_list(F.struct("place", "block", "tokens"))).alias("blocks"))
+        .select("source", "pass", "raw", F.inline(fitting(F.col("blocks"), F.col("budget"))))
         .groupBy("source", "block")
         .agg((F.first("raw") / norm).alias("weight"), F.collect_list(F.struct("pass", "place")).alias("taken"))
     )

@@ -73,6 +73,14 @@ def test_mix_keeps_every_row_and_repeats_small_sources_within_the_limit(corpus):
     assert weights["small"] == pytest.approx(400 / (2000 + 500 * middle + 800))
 
 
+def test_a_long_document_does_not_end_a_pass(spark):
+    # 1.5 passes over the small source: its long document doesn't fit in the half pass, all others do.
+    rows = [(i, "a b c d e f g h i", "small" if i < 200 else "big") for i in range(2200)] + [(9999, "a " * 2999, "small")]
+    for seed in range(3):
+        again = mixing.mix(_docs(spark, rows), max_repeats=1.5, seed=seed).where("source = 'small' and pass = 2")
+        assert 190 <= again.count() <= 200
+
+
 def test_exponent_meets_an_entropy(spark):
     shares = spark.createDataFrame([(0.7,), (0.2,), (0.1,)], "share double")
     exponent = mixing.exponent_for_entropy(shares, 1.0)
