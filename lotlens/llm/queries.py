@@ -8,7 +8,10 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotlens.llm import exact_dedup, language, mixing, ngram_join, pieces, quality_classifier, quality_rules, secret_scan, sharding, url_filter
+from lotlens.llm import (
+    exact_dedup, language, lexical_search, license_scan, mixing, ngram_join, pieces, quality_classifier, quality_rules, secret_scan,
+    sharding, url_filter,
+)
 from lotlens.llm.rows import held_out, table
 
 #: A document is taken as good from this score on.
@@ -111,3 +114,21 @@ def piece_model() -> bytes:
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's SentencePiece tokens, and whether they decode to its text."""
     return pieces.tokenised(table(spark, folder, "documents"), piece_model(), doc_id=F.col("doc_id"))
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's licences: by name, and by version or wording too."""
+    templates = [*license_scan.NAMES, *license_scan.DETAILS]
+    found = license_scan.find_notices(table(spark, folder, "documents"), templates, doc_id=F.col("doc_id"))
+    named = F.filter("notices", lambda n: n["template"] < len(license_scan.NAMES))
+    return found.withColumn("named", named).select(
+        "doc_id", "n_words", F.size("named").cast("long").alias("n_base"),
+        F.array_min("named.at").cast("long").alias("first_word"), F.array_max("named.at").cast("long").alias("last_word"),
+        license_scan.labels(F.col("named"), templates).alias("base_labels"), license_scan.labels(F.col("notices"), templates).alias("labels"),
+        license_scan.confidence(F.col("notices")).alias("score"),
+    )
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    return lexical_search.top_documents(table(spark, folder, "documents"), table(spark, folder, "benchmark"), 20)
