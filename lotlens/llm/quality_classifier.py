@@ -125,10 +125,10 @@ def learn_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_
     return fit({k: reviewed[k][good] for k in shares()}, {k: unlabelled[k] for k in shares()}, prior)
 
 
-def score_documents(docs: DataFrame, model: PuModel, text: str = "text", **kept: Column) -> DataFrame:
-    """The columns ``kept`` of each row and its ``score``.
+def score_documents(docs: DataFrame, model: PuModel, text: str = "text", within: str | None = None, **kept: Column) -> DataFrame:
+    """The columns ``kept`` of each row and its ``score``; ``within`` names a kept struct that holds the text.
 
     Null and empty texts have statistics of zero and get the score of these. Every row is
     scored by itself, so repeated rows score alike and an empty table gives an empty one.
     """
-    return text_statistics(docs, text, **kept).withColumns(shares()).select(*kept, model.column().alias("score"))
+    return text_statistics(docs, text, within, **kept).withColumns(shares()).select(*kept, model.column().alias("score"))

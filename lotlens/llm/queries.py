@@ -39,10 +39,8 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
         table(spark, folder, "documents"), "text", repository=F.col("doc_id"), owner=F.col("source"), doc_id=F.col("doc_id")
     )
     certain = F.filter("spans", lambda s: s["rank"] < len(secret_scan.PATTERNS))
-    counts = (
-        F.size(F.filter("spans", lambda s, rank=rank: s["rank"] == rank)).cast("long").alias(f"n_{kind}")
-        for rank, (kind, *_) in enumerate(secret_scan.PATTERNS)
-    )
+    of_kind = lambda rank: F.size(F.filter("spans", lambda s: s["rank"] == rank)).cast("long")
+    counts = (of_kind(rank).alias(f"n_{kind}") for rank, (kind, *_) in enumerate(secret_scan.PATTERNS))
     return found.select(
         "doc_id", *counts, F.sha2(secret_scan.listed(certain), 256).alias("base_sha256"), secret_scan.listed(F.col("spans")).alias("spans")
     )

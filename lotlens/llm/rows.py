@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import gc
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,6 +47,12 @@ def without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
     return rows.join(dropped, "_row", "left_anti").select("row.*")
 
 
+def free_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the files of finished shuffles now: it does so once the driver has collected the plans behind them."""
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 def held_out(doc_id: Column) -> Column:
     """Whether a document is kept from training: a quarter of the ids, by checksum. Null ids are kept from it too."""
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2, F.lit(True))

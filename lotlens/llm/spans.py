@@ -1,8 +1,8 @@
 """Words of many texts at once, as NumPy arrays over their UTF-8 bytes.
 
 Texts are joined with a line feed after each, so no word runs over two texts. All
-word separators are single bytes in UTF-8. The hash of a span is a polynomial over
-random 64-bit codes of its bytes, taken from running sums, so any span costs the same.
+word separators are single bytes in UTF-8. The hash of a span adds up one random 64-bit number for each
+byte at each place, so swapped, shifted and repeated parts give other sums.
 """
 
 from __future__ import annotations
@@ -16,19 +16,12 @@ import pyarrow.compute as pc
 CHUNK = 2_000_000
 IS_SPACE = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
 LOWER = np.where((np.arange(256) >= 65) & (np.arange(256) <= 90), np.arange(256) + 32, np.arange(256)).astype(np.uint8)
-_CODES = np.random.default_rng(11).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_BASE = 0x9E3779B97F4A7C15
-_powers = np.ones((2, 1), np.uint64)
-
-
-def _grown(n: int) -> np.ndarray:
-    """Powers of the base and of its inverse, at least ``n`` of each."""
-    global _powers
-    if _powers.shape[1] < n:
-        steps = np.ones((2, n + n // 4), np.uint64)
-        steps[0, 1:], steps[1, 1:] = _BASE, pow(_BASE, -1, 2**64)
-        _powers = np.cumprod(steps, axis=1, dtype=np.uint64)
-    return _powers
+_STEP = 0x9E3779B97F4A7C15
+#: Bytes of spans that are hashed at once.
+PART = 2**20
+#: Places with a number for each byte in a table; later places are worked out from these.
+PLACES = 1024
+_NUMBERS = np.random.default_rng(11).integers(0, 2**64, (PLACES, 256), dtype=np.uint64).ravel()
 
 
 def mixed(h: np.ndarray) -> np.ndarray:
@@ -54,14 +47,28 @@ class Texts:
         self.start, self.end = np.flatnonzero(before & ~space), np.flatnonzero(space & ~before)
         #: Words of text i: words[i] up to words[i + 1].
         self.words = np.searchsorted(self.start, np.append(self.first, len(self.data)))
-        self._sums: np.ndarray | None = None
 
     def hashes(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-        """64-bit hashes of the spans ``data[start:end]``."""
-        powers = _grown(len(self.data))
-        if self._sums is None:
-            self._sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_CODES[self.data] * powers[0, : len(self.data)])])
-        return mixed((self._sums[end] - self._sums[start]) * powers[1, np.minimum(start, powers.shape[1] - 1)])
+        """64-bit hashes of the spans ``data[start:end]``, none of them empty."""
+        sums = np.zeros(len(start), np.uint64)
+        # Long spans are cut, so that what is held at once stays small.
+        cuts = (end - start - 1) // PART + 1
+        of = np.repeat(np.arange(len(start)), cuts)
+        begin = (np.arange(len(of)) - np.repeat(np.cumsum(cuts) - cuts, cuts)) * PART
+        size = np.minimum((end - start)[of] - begin, PART)
+        done, at = np.cumsum(size), 0
+        while at < len(of):
+            upto = max(at + 1, int(np.searchsorted(done, done[at] - size[at] + PART, "right")))
+            n, first = size[at:upto], done[at:upto] - size[at:upto] - (done[at] - size[at])
+            place = np.arange(n.sum()) + np.repeat(begin[at:upto] - first, n)
+            code = self.data[place + np.repeat(start[of[at:upto]], n)]
+            value = _NUMBERS[place % PLACES * 256 + code]
+            late = np.flatnonzero(place >= PLACES)
+            if len(late):
+                value[late] = mixed(value[late] + (place[late] // PLACES).astype(np.uint64) * np.uint64(_STEP))
+            np.add.at(sums, of[at:upto], np.add.reduceat(value, first))
+            at = upto
+        return mixed(sums)
 
     def word_hashes(self) -> np.ndarray:
         return self.hashes(self.start, self.end)
@@ -78,12 +85,12 @@ class Texts:
         padded = np.concatenate([word, np.zeros(n, np.uint64)])
         value = np.zeros(len(word), np.uint64)
         for k in range(n):
-            value = value * np.uint64(_BASE) + padded[k : k + len(word)]
+            value = value * np.uint64(_STEP) + padded[k : k + len(word)]
         value = value[begin]
         for i in np.flatnonzero(count[of] < n):
             whole = 0
             for h in word[begin[i] : begin[i] + count[of[i]]].tolist():
-                whole = (whole * _BASE + h + 1) % 2**64
+                whole = (whole * _STEP + h + 1) % 2**64
             value[i] = whole
         value = mixed(value)
         return value, begin, at

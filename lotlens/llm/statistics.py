@@ -19,7 +19,7 @@ _SPACE, _INNER, _LETTER, _UPPER, _DIGIT, _SYMBOL, _POINT, _WIDE = range(8)
 
 
 def _classes() -> np.ndarray:
-    kinds = np.full(256, _POINT)
+    kinds = np.full(256, _POINT, np.uint8)
     for b in range(256):
         c = chr(b)
         if b in b" \t\n\x0b\x0c\r":
@@ -51,8 +51,8 @@ def _repeated(values: np.ndarray, of: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 def count(texts: Texts) -> dict[str, np.ndarray]:
     n = len(texts.first)
-    of_byte = np.repeat(np.arange(n), np.diff(np.append(texts.first, len(texts.data))))
-    kinds = np.bincount(of_byte * 8 + KINDS[texts.data], minlength=8 * n).reshape(n, 8)
+    kind = KINDS[texts.data]
+    kinds = np.stack([np.add.reduceat(kind == k, texts.first, dtype=np.int64) for k in range(8)], 1)
     n_words = np.diff(texts.words)
     of_word, word = np.repeat(np.arange(n), n_words), texts.word_hashes()
 
@@ -67,7 +67,7 @@ def count(texts: Texts) -> dict[str, np.ndarray]:
     line_start = np.concatenate([[0], line_end + 1])[:-1]
     worded = np.searchsorted(texts.start, line_end) > np.searchsorted(texts.start, line_start)
     line_start, line_end = line_start[worded], line_end[worded]
-    of_line = of_byte[line_start]
+    of_line = np.searchsorted(texts.first, line_start, "right") - 1
     _, earlier_line = _repeated(texts.hashes(line_start, line_end), of_line)
     _, earlier_word = _repeated(word, of_word)
     per_text = lambda of: np.bincount(of, minlength=n)
@@ -87,22 +87,23 @@ def count(texts: Texts) -> dict[str, np.ndarray]:
     }
 
 
-def text_statistics(docs: DataFrame, text: str = "text", **kept: Column) -> DataFrame:
+def text_statistics(docs: DataFrame, text: str = "text", within: str | None = None, **kept: Column) -> DataFrame:
     """The columns ``kept`` and the ``COUNTS`` of each row's text; a null text has none of anything.
 
     Words are runs of characters other than space, tab and line ends. ``n_dup_lines`` counts
     lines equal to an earlier one, ``n_repeat_words`` words in a run of three that the text
     has more than once, ``n_same_next`` words equal to the one before.
+    If whole rows are kept as a struct, ``within`` names it, and the text is taken from there.
     """
-    rows = docs.select(*(c.alias(k) for k, c in kept.items()), F.col(text).alias("_text"))
-    names = [*kept, *COUNTS]
+    rows = docs.select(*(c.alias(k) for k, c in kept.items()), *([] if within else [F.col(text).alias("_text")]))
+    names, n_kept = [*kept, *COUNTS], len(kept)
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at, texts in chunks(batch.column(batch.num_columns - 1)):
+            for at, texts in chunks(batch[within].field(text) if within else batch["_text"]):
                 part = batch.slice(at, len(texts.first))
                 found = count(texts)
-                columns = part.columns[:-1] + [pa.array(found[k], pa.int64()) for k in COUNTS]
+                columns = part.columns[:n_kept] + [pa.array(found[k], pa.int64()) for k in COUNTS]
                 yield pa.RecordBatch.from_arrays(columns, names)
 
     schema = rows.drop("_text").schema

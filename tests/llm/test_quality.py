@@ -40,6 +40,17 @@ def test_counts_match_plain_python(spark):
     assert text_statistics(docs.limit(0), id=F.col("doc_id")).columns == ["id", *COUNTS]
 
 
+def test_long_lines_with_swapped_letters_are_different(spark):
+    # Each half repeats the other with the letters swapped, ten times over.
+    line = "a"
+    for _ in range(10):
+        line += line.translate(str.maketrans("ab", "ba"))
+    other = line.translate(str.maketrans("ab", "ba"))
+    docs = spark.createDataFrame([(f"{line}\n{other}\n{line}\n" + "c" * 3_000_000 + "\n" + "c" * 3_000_001,)], "text string")
+    found = text_statistics(docs).first()
+    assert (found["n_dup_lines"], found["n_distinct_words"]) == (1, 4)
+
+
 def test_rules_cover_bad_rows_and_read_well():
     rng = np.random.default_rng(2)
     x, y = rng.random(900), rng.random(900)
