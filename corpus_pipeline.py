@@ -19,7 +19,7 @@ from lotlens.llm.rows import table
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with a quality score of at least ``GOOD_SCORE``, by a model learned from the folder's labels."""
     model = quality_classifier.learn_quality(docs, table(spark, sf_dir, "labels"))
-    scored = quality_classifier.score_documents(docs, model, row=F.struct("*"))
+    scored = quality_classifier.score_documents(docs, model, within="row", row=F.struct("*"))
     return scored.where(F.col("score") >= GOOD_SCORE).select("row.*")
 
 
