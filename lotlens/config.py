@@ -17,6 +17,20 @@ class Period:
     end: str
 
 
+#: The digits that end the part of a URL before its first question mark.
+TRAILING_DIGITS = r"^[^?]*?([0-9]+)(?:\?|\z)"
+#: The digits straight after the last ``/lot/``, whatever follows.
+AFTER_LOT = r"(?s)^.*/lot/(?!.*/lot/)([0-9]+)"
+
+
+@dataclass(frozen=True)
+class UrlFormats:
+    """Where page URLs hold the lot id, as patterns with the digits in group 1: one for most programmes, and their own for some."""
+
+    default: str = TRAILING_DIGITS
+    own: tuple[tuple[str, str], ...] = ()
+
+
 @dataclass(frozen=True)
 class RunConfig:
     # The analysed house: its tracking programme (text) and back-office house id.
@@ -55,6 +69,9 @@ class RunConfig:
     # the ``scope_house`` column.
     houses: tuple[tuple[str, int], ...] = ()
 
+    # URL formats when lots of all houses are looked up.
+    url_formats: UrlFormats = UrlFormats(AFTER_LOT, (("4410", TRAILING_DIGITS),))
+
     @property
     def scope(self) -> list[str]:
         return ["scope_house"] if self.houses else []

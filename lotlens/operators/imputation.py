@@ -95,15 +95,20 @@ def accuracy(model: LogisticRegressionModel, rows: DataFrame) -> DataFrame:
 
 
 def impute_sources(tracked: DataFrame, cfg: RunConfig) -> DataFrame:
-    """Predicted channel for every tracked row whose source is missing, with its probability."""
+    """Predicted channel for every tracked row whose source is missing, with its probability.
+
+    If no row has a known source there is nothing to learn from, and both are NULL.
+    """
     features = feature_rows(tracked, cfg, hold_out=False)
     training, _ = split(features)
-    model = train(training)
     targets = features.where(F.col("source").isNull())
-    scored = model.transform(targets)
+    row = ("lot_id", "value", "event_ts", "session_id", "user_id")
+    if training.isEmpty():
+        return targets.select(*row, F.lit(None).cast("string").alias("predicted_source"), F.lit(None).cast("double").alias("focal_probability"))
+    scored = train(training).transform(targets)
     p_focal = vector_to_array(F.col("probability"))[1]
     return scored.select(
-        "lot_id", "value", "event_ts", "session_id", "user_id",
+        *row,
         F.when(F.col("prediction") == 1.0, F.lit(cfg.focal_source)).otherwise(F.lit(cfg.other_source)).alias("predicted_source"),
         p_focal.alias("focal_probability"),
     )

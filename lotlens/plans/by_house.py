@@ -21,6 +21,10 @@ from lotlens.session import configure
 from lotlens.sources.tables import RawTables
 
 
+#: Stands for a programme that no event belongs to.
+NO_PROGRAMME = ""
+
+
 def client_houses(spark: SparkSession, raw_dir: str) -> list[tuple[str, int]]:
     """(programme, house id) of every client house that has auctions; a bounded dimension."""
     raw = RawTables(spark, raw_dir)
@@ -32,7 +36,8 @@ def client_houses(spark: SparkSession, raw_dir: str) -> list[tuple[str, int]]:
 def funnel_by_house(spark: SparkSession, raw_dir: str, cfg: RunConfig = DEFAULT) -> DataFrame:
     configure(spark)
     houses = tuple(client_houses(spark, raw_dir))
-    scoped = replace(cfg, houses=houses)
+    # Without any client house the run keeps its columns and has no rows.
+    scoped = replace(cfg, houses=houses or ((NO_PROGRAMME, -1),))
     programmes = spark.createDataFrame(list(houses), "program_id string, house_id bigint")
     funnel = Stages(spark, raw_dir, scoped).channel_funnel.withColumnRenamed("scope_house", "house_id")
     return funnel.join(F.broadcast(programmes), "house_id", "left").select("house_id", "program_id", *[

@@ -7,15 +7,20 @@ Queries named for a table of the pipeline also write it, as ``Stages.table`` say
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotlens.config import DEFAULT, RunConfig
-from lotlens.operators import extract, funnel, match, reports, tiers, uplift
+from lotlens.operators import (
+    cohorts, comparison, delivery_checks, extract, funnel, lot_mapping, match, reports, tiers, timeline, uplift,
+)
 from lotlens.operators.attribution import majority_source
 from lotlens.operators.match import MATCH_COLUMNS, RECONCILED_COLUMNS
 from lotlens.plans.stages import Stages
 from lotlens.session import configure
+from lotlens.sources.catalog import publish
 from lotlens.sources.tables import RawTables
 from lotlens.streaming.queries import stream_bid_dedup, stream_clicks_by_day, stream_registrations_by_month
 
@@ -191,7 +196,7 @@ def price_before_entry(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def lot_uplift(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Per sold lot, the price rise credited to the focal channel, how it was derived, the winner channel and tier."""
-    return stages(spark, raw_dir).lot_uplift
+    return stages(spark, raw_dir).table("lot_uplift")
 
 
 # Funnel -------------------------------------------------------------------------
@@ -239,7 +244,7 @@ def uplift_by_source(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def channel_funnel(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The 16-metric click-to-win funnel per channel plus Total, long format with the focal channel's shares."""
-    return stages(spark, raw_dir).channel_funnel
+    return stages(spark, raw_dir).table("channel_funnel")
 
 
 def headline_results(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -328,6 +333,46 @@ def monthly_channel_trend(spark: SparkSession, raw_dir: str) -> DataFrame:
     return reports.monthly_channel_trend(st.attributed_bids, st.settled_bids, st.cfg)
 
 
+def attribution_comparison(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The wins of the report months credited to channels by four attribution rules."""
+    st = stages(spark, raw_dir)
+    return comparison.attribution_comparison(st.attributed_bids, st.settled_bids, st.cfg)
+
+
+def bidder_cohorts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Active users, winners and winning value per month since a bidder's first, by first month and channel."""
+    st = stages(spark, raw_dir)
+    return cohorts.bidder_cohorts(st.attributed_bids, st.settled_bids, st.cfg)
+
+
+# All houses ---------------------------------------------------------------------
+def lot_mapping_by_house(spark: SparkSession, raw_dir: str, cfg: RunConfig = DEFAULT) -> DataFrame:
+    """How many tracked bids of each client house lead to its lots, by the house's own URL format.
+
+    The others are kept in the table ``unmapped_bids`` with the reason.
+    """
+    raw = RawTables(configure(spark), raw_dir)
+    missed = lot_mapping.bids_without_own_lot(raw.tracking_events, raw.house_list, raw.auction_sessions, raw.inventory_lots, cfg.url_formats)
+    missed = publish(missed, "unmapped_bids", "Tracked bids whose URL leads to no lot of their own house, with the reason")
+    return lot_mapping.mapping_report(raw.tracking_events, raw.house_list, missed)
+
+
+def input_quality_checks(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Rows covered and failed by each check of the source tables; failing rows are kept in the table ``failed_input_rows``."""
+    raw = RawTables(configure(spark), raw_dir)
+    read = lambda name: getattr(raw, name)
+    failing = publish(
+        delivery_checks.failing_rows(read), "failed_input_rows", "Source rows that fail a check of the delivery, as JSON, with table and check", ["table_name", "check_name"])
+    return delivery_checks.check_report(read, failing)
+
+
+def lot_timeline(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Everything known about each lot in order of time, written as the table ``lot_timeline`` with each lot's rows together."""
+    return publish(
+        timeline.lot_timeline(RawTables(configure(spark), raw_dir)), "lot_timeline",
+        "One row per event of a lot: listings, clicks, views, tracked and ledger bids, high bids and the end of the sale", ["lot_id"])
+
+
 # Whole runs ----------------------------------------------------------------------
 def attribution_full_run(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run every stage into ``out_dir`` (a fresh folder under the checkpoint root if not given)."""
@@ -355,12 +400,14 @@ def learned_source_imputation(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def monthly_incremental_refresh(spark: SparkSession, raw_dir: str, table_dir: str | None = None) -> DataFrame:
-    """Rebuild the newest auction month into month-partitioned attributed and settled tables."""
+    """Rebuild the newest auction month in the month-partitioned attributed and settled tables.
+
+    Without ``table_dir``, every raw folder has its own tables under the checkpoint folder, and each run updates them.
+    """
     from lotlens.functions.plan import scratch_path
     from lotlens.plans.refresh import refresh_newest_month
-    from lotlens.sources.store import new_version_name
 
-    target = table_dir or scratch_path(spark, "refresh", new_version_name())
+    target = table_dir or scratch_path(spark, "refresh", hashlib.sha256(raw_dir.encode()).hexdigest()[:16])
     return refresh_newest_month(configure(spark), raw_dir, target)
 
 

@@ -28,6 +28,9 @@ CLUSTER_KEYS = {
     "lot_uplift": ["lot_id"], "catalog_lots": ["lot_key"],
 }
 
+#: Tables of a few rows whose order is part of the result.
+REPORTS = {"channel_funnel"}
+
 
 class GrainError(ValueError):
     """A table breaks the grain the next stage relies on."""
@@ -67,7 +70,10 @@ class Stages:
         Earlier versions stay readable for whoever has them open; ``store.read_latest`` finds the newest.
         """
         self._writing = name
-        path = store.write_version(getattr(self, name), scratch_path(self.spark, "tables", name), CLUSTER_KEYS.get(name))
+        rows = getattr(self, name)
+        # One file keeps a short report in its order.
+        rows = rows.coalesce(1) if name in REPORTS else rows
+        path = store.write_version(rows, scratch_path(self.spark, "tables", name), CLUSTER_KEYS.get(name))
         self.__dict__[name] = self.spark.read.parquet(path)  # later stages start from the written table
         return self.__dict__[name]
 
@@ -99,10 +105,11 @@ class Stages:
 
     @cached_property
     def raw_lot_results(self) -> DataFrame:
-        return self._given("raw_lot_results") or extract.extract_lot_results(
+        # Written once: the grain check and the lot bids both read it, and the audit log behind it is large.
+        return self._given("raw_lot_results") or self._cut(extract.extract_lot_results(
             self.raw.auction_sessions, self.raw.inventory_lots, self.raw.unified_categories,
             self.raw.lot_awards, self.raw.bid_audit_log, self.cfg,
-        )
+        ), "raw_lot_results")
 
     @cached_property
     def raw_ledger_bids(self) -> DataFrame:

@@ -12,7 +12,7 @@ def test_house_csv_keeps_every_row(spark):
     # A made-up house file: CRLF line ends, non-ASCII names, trailing spaces, a note in
     # the unnamed fifth column, text programme ids and blank house ids.
     text = (
-        "programId,aucton_house_id,aucton_house_name,is_skeleton_client,\r\n"
+        "programme,house,name,client,\r\n"
         "4410,4410,Åsbrinks Auktioner ,true,\r\n"
         "ah-044x,1282,Österösters Auctions,true,moved to new platform\r\n"
         "8223,,Dallunds Vente aux Enchères,false,\r\n"
