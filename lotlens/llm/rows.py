@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 import gc
+import threading
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotlens.functions.plan import write_stage
+from lotlens.functions.plan import drop_stage, write_stage
 
 #: Characters that separate words: space, tab, line feed, vertical tab, form feed, carriage return.
 SPACES = "\\x20\\x09-\\x0D"
 #: Rows of a few numbers each that may be sent to all executors.
 SMALL = 2_000_000
+_held = threading.local()
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -32,7 +34,15 @@ def numbered(rows: DataFrame, **columns: Column) -> DataFrame:
 
 def held(rows: DataFrame, **columns: Column) -> DataFrame:
     """``_row``, all columns as the struct ``row``, and the given columns, written once so that each row keeps its number."""
-    return write_stage(numbered(rows, row=F.struct("*"), **columns), "numbered-rows")[0]
+    found, path = write_stage(numbered(rows, row=F.struct("*"), **columns), "numbered-rows")
+    _held.__dict__.setdefault("paths", []).append(path)
+    return found
+
+
+def drop_held(spark: SparkSession) -> None:
+    """Delete the tables that this thread has from ``held``. Results that come from them must be written by now."""
+    while _held.__dict__.get("paths"):
+        drop_stage(spark, _held.paths.pop())
 
 
 def without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
