@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from lotlens.config import DEFAULT, RunConfig
 from lotlens.operators import (
-    cohorts, comparison, delivery_checks, extract, funnel, lot_mapping, match, reports, tiers, timeline, uplift,
+    cohorts, comparison, delivery_checks, extract, funnel, lot_mapping, match, placements, reports, summaries, tiers,
+    timeline, uplift,
 )
 from lotlens.operators.attribution import majority_source
 from lotlens.operators.match import MATCH_COLUMNS, RECONCILED_COLUMNS
@@ -345,6 +346,26 @@ def bidder_cohorts(spark: SparkSession, raw_dir: str) -> DataFrame:
     return cohorts.bidder_cohorts(st.attributed_bids, st.settled_bids, st.cfg)
 
 
+def placement_value(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Clicks, and the focal bids and wins that followed them, per placement on the focal site."""
+    st = stages(spark, raw_dir)
+    return placements.placement_value(st.raw_clicks, st.attributed_bids, st.settled_bids, st.cfg)
+
+
+def price_thresholds_by_period(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Price-tier cut points of every range of auction months, from the stored table ``price_summaries``."""
+    st = stages(spark, raw_dir)
+    stored = publish(summaries.price_summaries(st.attributed_bids), "price_summaries", "Per auction month, a KLL sketch of lot prices")
+    return summaries.price_thresholds(stored, st.cfg)
+
+
+def channel_reach_by_period(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Bidders, shared bidders and underbidders per channel for every range of months, from the stored table ``reach_summaries``."""
+    st = stages(spark, raw_dir)
+    found = summaries.reach_summaries(st.attributed_bids, st.settled_bids, st.cfg)
+    return summaries.channel_reach(publish(found, "reach_summaries", "Per auction month and channel, a Theta sketch of bidders; winners have no channel"))
+
+
 # All houses ---------------------------------------------------------------------
 def lot_mapping_by_house(spark: SparkSession, raw_dir: str, cfg: RunConfig = DEFAULT) -> DataFrame:
     """How many tracked bids of each client house lead to its lots, by the house's own URL format.
