@@ -7,12 +7,17 @@ is split by adaptive execution if one key still dominates.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotlens.config import RunConfig
 
 
+def usual_source(n_focal: Column, n_other: Column, earliest: Column, cfg: RunConfig) -> Column:
+    """The more frequent of the focal and the other source, or ``earliest`` if both are equally frequent."""
+    return F.when(n_focal > n_other, F.lit(cfg.focal_source)).when(n_other > n_focal, F.lit(cfg.other_source)).otherwise(earliest)
+
+
 def majority_source(matched: DataFrame, cfg: RunConfig) -> DataFrame:
     """Each identified bidder's usual channel across all lots.
 
@@ -28,11 +33,7 @@ def majority_source(matched: DataFrame, cfg: RunConfig) -> DataFrame:
         F.count_if(F.col("source") == cfg.other_source).alias("n_other"),
         earliest.alias("_earliest"),
     )
-    inferred = (
-        F.when(F.col("n_focal") > F.col("n_other"), F.lit(cfg.focal_source))
-        .when(F.col("n_other") > F.col("n_focal"), F.lit(cfg.other_source))
-        .otherwise(F.col("_earliest"))
-    )
+    inferred = usual_source(F.col("n_focal"), F.col("n_other"), F.col("_earliest"), cfg)
     return agg.select(*cfg.scope, "user_id", "n_focal", "n_other", inferred.alias("inferred_source"))
 
 

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from lotlens.config import DEFAULT, RunConfig
 from lotlens.operators import (
-    cohorts, comparison, delivery_checks, extract, funnel, lot_mapping, match, placements, reports, summaries, tiers,
-    timeline, uplift,
+    cohorts, comparison, delivery_checks, extract, funnel, lot_mapping, match, placements, reports, source_reliability, summaries,
+    tiers, timeline, uplift,
 )
 from lotlens.operators.attribution import majority_source
 from lotlens.operators.match import MATCH_COLUMNS, RECONCILED_COLUMNS
@@ -23,7 +23,7 @@ from lotlens.plans.stages import Stages
 from lotlens.session import configure
 from lotlens.sources.catalog import publish
 from lotlens.sources.tables import RawTables
-from lotlens.streaming.queries import stream_bid_dedup, stream_clicks_by_day, stream_registrations_by_month
+from lotlens.streaming.queries import stream_bid_dedup, stream_bid_matching, stream_clicks_by_day, stream_registrations_by_month
 
 
 def stages(spark: SparkSession, raw_dir: str, cfg: RunConfig = DEFAULT) -> Stages:
@@ -132,6 +132,12 @@ def user_majority_source(spark: SparkSession, raw_dir: str) -> DataFrame:
     return majority_source(st.matched.where(F.col("is_matched")), st.cfg)
 
 
+def source_inference_reliability(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """How often a bidder's usual channel, taken from their other bids, is the known source of a bid."""
+    st = stages(spark, raw_dir)
+    return source_reliability.source_reliability(st.matched.where(F.col("is_matched")), st.cfg)
+
+
 def attributed_bids(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Matched lot rows with imputed sources and per-lot first-touch attribution."""
     return stages(spark, raw_dir).table("attributed_bids")

@@ -14,11 +14,13 @@ Spark streaming does not keep exact distinct sets itself.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lotlens.functions.columns import is_blank, month_of, strip_space, url_digits_id
+from lotlens.functions.columns import is_blank, month_of, strip_space, url_digits_id, whole_amount, whole_seconds
 from lotlens.sources import store
 from lotlens.sources.tables import SCHEMAS, table_path
 
@@ -26,6 +28,9 @@ from lotlens.sources.tables import SCHEMAS, table_path
 BID_KEYS = ("program_id", "url_id", "value")
 CLICK_KEYS = ("program_id", "day", "dimension1")
 REGISTRATION_KEYS = ("program_id", "month", "channel", "session_id")
+#: What a match holds of the ledger bid and of the tracked bid.
+LEDGER_COLUMNS = ("entered_bid_id", "web_user_id", "lot_id", "amount", "bid_time", "bid_type")
+TRACKED_COLUMNS = ("event_ts", "session_id", "source")
 
 
 def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
@@ -92,17 +97,57 @@ def registrations_by_month_result(state: DataFrame) -> DataFrame:
     )
 
 
+def tracked_ledger_pairs(events: DataFrame, ledger: DataFrame, tolerance_s: int = 1, lateness: str | None = None) -> DataFrame:
+    """Each ledger bid with each tracked bid of the same lot and amount at most ``tolerance_s`` whole seconds away.
+
+    Either side may arrive first. A tracked bid is looked up under every second that it may match, so both
+    sides meet by equal keys and a busy lot is spread over its seconds. With ``lateness`` (such as ``"2 hours"``)
+    bids that arrive later than that may go unmatched and older ones leave the state; without it every bid
+    counts and both sides are kept for good.
+    """
+    second = F.explode(F.sequence(F.lit(-tolerance_s), F.lit(tolerance_s)))
+    amount = F.when(strip_space("value").rlike("^[0-9]"), whole_amount("value")).cast("decimal(18,2)")
+    bids = events.where((F.col("category") == "bid") & (F.col("action") == "placed")).select(
+        url_digits_id("url").alias("lot_id"), amount.alias("amount"), "event_ts", "session_id", "source", second.alias("_apart")
+    ).where(F.col("lot_id").isNotNull() & F.col("amount").isNotNull())
+    bids = bids.withColumn("_second", F.timestamp_seconds(whole_seconds("event_ts") + F.col("_apart"))).drop("_apart")
+    ledger = ledger.where(F.col("bid_time").isNotNull()).withColumn("_second", F.timestamp_seconds(whole_seconds("bid_time")))
+    if lateness:
+        bids, ledger = bids.withWatermark("_second", lateness), ledger.withWatermark("_second", lateness)
+    return ledger.join(bids, ["lot_id", "amount", "_second"]).select(*LEDGER_COLUMNS, *TRACKED_COLUMNS)
+
+
+def first_matches(pairs: DataFrame) -> DataFrame:
+    """Each ledger bid with its earliest tracked bid; of equal times the smaller session, then source, nulls first."""
+    return pairs.groupBy("entered_bid_id").agg(
+        F.first(F.struct(*LEDGER_COLUMNS[1:])).alias("bid"), F.min(F.struct(*TRACKED_COLUMNS)).alias("tracked")
+    ).select("entered_bid_id", "bid.*", "tracked.*")
+
+
+def start_match_table(pairs: DataFrame, table_path: str, checkpoint: str, **trigger) -> StreamingQuery:
+    """Run ``tracked_ledger_pairs``, adding each batch's first matches to the table at ``table_path``."""
+    return start_running_table(pairs, table_path, checkpoint, output_mode="append", reduced=first_matches, **trigger)
+
+
+def read_match_table(spark: SparkSession, table_path: str) -> DataFrame | None:
+    """The first match of every ledger bid matched so far; None before the first batch."""
+    found = store.read_partitions_latest(spark, table_path, "batch")
+    return None if found is None else first_matches(found)
+
+
 def start_running_table(state: DataFrame, table_path: str, checkpoint: str, *, available_now: bool = True,
-                        processing_time: str | None = None) -> StreamingQuery:
-    """Run ``state`` in update mode, adding the groups that each batch changed to the table at ``table_path``.
+                        processing_time: str | None = None, output_mode: str = "update",
+                        reduced: Callable[[DataFrame], DataFrame] = lambda batch: batch) -> StreamingQuery:
+    """Run ``state``, adding the groups that each batch changed to the table at ``table_path``.
 
-    A batch that is replayed after a restart takes the place of its first attempt.
+    A batch that is replayed after a restart takes the place of its first attempt. ``reduced`` is
+    applied to each batch before it is written.
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        store.write_partition_version(batch.withColumn("_batch", F.lit(batch_id).cast("bigint")), table_path, "batch", str(batch_id))
+        store.write_partition_version(reduced(batch).withColumn("_batch", F.lit(batch_id).cast("bigint")), table_path, "batch", str(batch_id))
 
-    writer = state.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write_batch)
+    writer = state.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).foreachBatch(write_batch)
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif processing_time:
