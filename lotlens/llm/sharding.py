@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lotlens.functions.plan import write_stage
 from lotlens.llm.rows import numbered
 
 #: A path over a million shards has 14 jumps on average; more than 64 practically never occur, and would end there.
@@ -40,8 +41,9 @@ def shard_rows(docs: DataFrame, shards: int, key: str = "doc_id", text: str = "t
     An empty table gives an empty one. Other columns play no part.
     """
     body = F.encode(F.coalesce(F.col(text), F.lit("")), "UTF-8")
-    rows = numbered(docs, doc_id=F.col(key), size=F.octet_length(body).cast("long") + 1, text_crc32=F.crc32(body))
-    blocks = docs.select(key).count() // BLOCK_ROWS + 1
+    # Slots need the rows twice. Written once, without their texts, they keep their numbers if executors come or go.
+    rows, _ = write_stage(numbered(docs, doc_id=F.col(key), size=F.octet_length(body).cast("long") + 1, text_crc32=F.crc32(body)), "shard-rows")
+    blocks = rows.count() // BLOCK_ROWS + 1
     rows = rows.withColumn("path", jump_path(F.col("doc_id"), shards)).select(
         "*", F.col("path.shard").cast("int").alias("shard"), F.pmod(F.xxhash64("_row"), F.lit(blocks)).alias("block"),
         F.when(F.col("path.next") == shards, F.lit(shards)).otherwise(F.col("path.shard")).cast("int").alias("grown_shard"),
