@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterable
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -83,10 +84,13 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Every page's URL judged by ``URL_RULES``, and by ``BLOCKED_HOSTS`` where no rule covers it."""
+def url_verdicts(spark: SparkSession, folder: str, blocked_hosts: Iterable[str] = BLOCKED_HOSTS) -> DataFrame:
+    """Every page's URL judged by ``URL_RULES``, and by the blocked hosts where no rule covers it.
+
+    A list of millions of hosts can be passed as an open text file with ``map(str.strip, file)``.
+    """
     return url_filter.judge(
-        spark, table(spark, folder, "pages"), URL_RULES, blocked_hosts=BLOCKED_HOSTS, page_id=F.col("page_id")
+        spark, table(spark, folder, "pages"), URL_RULES, blocked_hosts=blocked_hosts, page_id=F.col("page_id")
     )
 
 
