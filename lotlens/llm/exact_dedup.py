@@ -1,11 +1,11 @@
 """Exact duplicates by an extendible-hash index of normalised texts, kept on shared files.
 
-Every different text has one entry. Entries are found by a 64-bit key; texts that share
-a key are told apart by their bytes, as a chain of entries. A directory maps the first
-bits of the key to buckets: where a bucket would hold too many entries, one more bit is
-used, so buckets stay small and one task owns a bucket's range of keys. Copies of a text
-are counted before they are shuffled, so a text that makes up a third of the table is a
-few rows by the time it reaches its owner.
+Texts are found by a 64-bit key. A directory maps the first bits of the key to buckets:
+where a bucket would hold too many bytes of text, one more bit is used, so each bucket is
+a range of keys of bounded size. One task owns a bucket: it gathers the texts of each key,
+compares their bytes and keeps one entry for each different text; texts that share a key are
+a chain of entries. A key with a large part of all rows is dealt to several tasks first,
+and their entries, short by then, are merged in its bucket.
 """
 
 from __future__ import annotations
@@ -18,32 +18,35 @@ from lotlens.llm.rows import SPACES, held, numbered, without
 
 #: The directory never has more than 2 ** DIRECTORY_BITS slots.
 DIRECTORY_BITS = 16
-BUCKET_ENTRIES = 1_000_000
+#: Bytes of different texts that a bucket holds before it is split.
+BUCKET_BYTES = 16_000_000
+#: A key with more than one in so many rows is dealt to several tasks; there are fewer such keys than this.
+BUSY_KEYS = 1000
 
 
 def normalised(text: Column) -> Column:
     return F.regexp_replace(F.coalesce(text, F.lit("")), f"[{SPACES}]+", "")
 
 
-def directory(entries: DataFrame, capacity: int = BUCKET_ENTRIES) -> DataFrame:
-    """(slot, bucket, depth): the bucket of each slot in use, named by its depth and its first ``depth`` bits.
+def directory(sizes: DataFrame, capacity: int = BUCKET_BYTES) -> DataFrame:
+    """(slot, bucket): the bucket of each slot in use, for rows of slot and size.
 
-    A slot's depth is the smallest at which its bucket holds at most ``capacity`` entries;
-    a slot that is too full by itself keeps the greatest depth.
+    A bucket is named by its depth and its first ``depth`` bits. A slot's depth is the smallest at
+    which its bucket holds at most ``capacity``; a slot that is too full by itself keeps the greatest depth.
     """
-    slots = entries.groupBy("slot").count()
-    at = slots.select("slot", "count", F.explode(F.sequence(F.lit(0), F.lit(DIRECTORY_BITS))).alias("depth")).withColumn(
+    slots = sizes.groupBy("slot").agg(F.sum("size").alias("size"))
+    at = slots.select("slot", "size", F.explode(F.sequence(F.lit(0), F.lit(DIRECTORY_BITS))).alias("depth")).withColumn(
         "prefix", F.expr(f"shiftright(slot, {DIRECTORY_BITS} - depth)")
     )
-    full = at.groupBy("depth", "prefix").agg(F.sum("count").alias("held"))
+    full = at.groupBy("depth", "prefix").agg(F.sum("size").alias("held"))
     fits = at.join(full, ["depth", "prefix"]).where((F.col("held") <= capacity) | (F.col("depth") == DIRECTORY_BITS))
     return fits.groupBy("slot").agg(F.min("depth").alias("depth")).select(
-        "slot", "depth", F.expr(f"shiftleft(1, depth) + shiftright(slot, {DIRECTORY_BITS} - depth)").alias("bucket")
+        "slot", F.expr(f"shiftleft(1, depth) + shiftright(slot, {DIRECTORY_BITS} - depth)").alias("bucket")
     )
 
 
 def duplicate_groups(
-    docs: DataFrame, doc_id: str = "doc_id", text: str = "text", bucket_entries: int = BUCKET_ENTRIES
+    docs: DataFrame, doc_id: str = "doc_id", text: str = "text", bucket_bytes: int = BUCKET_BYTES
 ) -> DataFrame:
     """Per row: _row, doc_id, keep_id, group_size, kept and text_sha256.
 
@@ -53,31 +56,41 @@ def duplicate_groups(
     each group keeps exactly one row. ``_row`` is the row's number as ``numbered`` gives it.
     An empty table gives an empty one. Other columns play no part.
     """
-    return _groups(numbered(docs, doc_id=F.col(doc_id), text=F.col(text)), bucket_entries)
+    return _groups(numbered(docs, doc_id=F.col(doc_id), text=F.col(text)), bucket_bytes)
 
 
-def _groups(texts: DataFrame, bucket_entries: int = BUCKET_ENTRIES) -> DataFrame:
+def _groups(texts: DataFrame, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
     """``duplicate_groups`` of rows with the columns _row, doc_id and text."""
     rows = texts.select(
         "_row", "doc_id", F.length(F.coalesce("text", F.lit(""))).alias("n_chars"), normalised(F.col("text")).alias("body")
     ).withColumns({"key": F.xxhash64("body"), "check": F.xxhash64(F.lit(1), "body")})
-    narrow, _ = write_stage(rows.drop("body"), "text-keys")
-    # Grouping by key and body compares the bytes of texts under one key. The second hash tells
-    # the rows of a table which entry of a chain is theirs.
-    entries = rows.groupBy("key", "check", "body").agg(F.count("*").alias("group_size")).select(
-        "key", "check", F.sha2("body", 256).alias("text_sha256"), "group_size"
-    )
+    narrow, _ = write_stage(rows.withColumn("size", F.octet_length("body").cast("long")).drop("body"), "text-keys")
+
+    # Row numbers hold for one read, so the row that stays is picked from the written numbers.
     stays = F.struct(-F.col("n_chars"), F.isnull("doc_id"), "doc_id", "_row")
-    first = narrow.groupBy("key", "check").agg(F.min(stays).alias("stays")).select(
-        "key", "check", F.col("stays.doc_id").alias("keep_id"), F.col("stays._row").alias("keep_row")
+    keys, _ = write_stage(
+        narrow.groupBy("key", "check").agg(F.count("*").alias("rows"), F.max("size").alias("size"), F.min(stays).alias("stays")), "text-key-sizes"
     )
     slot = F.shiftrightunsigned("key", 64 - DIRECTORY_BITS).cast("int")
-    index, _ = write_stage(entries.join(first, ["key", "check"]).withColumn("slot", slot), "text-index-entries")
-    # At most 2 ** DIRECTORY_BITS rows of a few bytes.
-    buckets = F.broadcast(directory(index, bucket_entries))
-    index, _ = write_stage(index.join(buckets, "slot").repartition("bucket").sortWithinPartitions("bucket", "key"), "text-index")
-    return narrow.join(index.drop("slot", "depth", "bucket"), ["key", "check"]).select(
-        "_row", "doc_id", "keep_id", "group_size", (F.col("_row") == F.col("keep_row")).alias("kept"), "text_sha256"
+    # At most 2 ** DIRECTORY_BITS rows and fewer than BUSY_KEYS rows, of a few bytes each.
+    buckets = F.broadcast(directory(keys.select(slot.alias("slot"), "size"), bucket_bytes))
+    share = F.ceil(F.col("rows") * BUSY_KEYS / (keys.agg(F.sum("rows")).first()[0] or 1))
+    busy = F.broadcast(keys.select("key", "check", share.alias("parts")).where("parts > 1"))
+
+    part = F.pmod(F.xxhash64("_row"), F.coalesce("parts", F.lit(1)))
+    owned = rows.withColumn("slot", slot).join(buckets, "slot").join(busy, ["key", "check"], "left").withColumn("part", part).repartition("bucket", "part")
+    # Texts are where their bucket is, so this grouping compares bytes in place. The second hash tells
+    # the rows of a table which entry of a chain is theirs.
+    entries = owned.groupBy("bucket", "part", "key", "check", "body").agg(F.count("*").alias("copies"))
+    merged = entries.select("bucket", "key", "check", F.sha2("body", 256).alias("text_sha256"), "copies").repartition("bucket")
+    index, _ = write_stage(
+        merged.groupBy("bucket", "key", "check", "text_sha256").agg(F.sum("copies").alias("group_size")).sortWithinPartitions("bucket", "key"),
+        "text-index",
+    )
+    kept = index.join(keys.select("key", "check", "stays"), ["key", "check"])
+    return narrow.join(kept, ["key", "check"]).select(
+        "_row", "doc_id", F.col("stays.doc_id").alias("keep_id"), "group_size", (F.col("_row") == F.col("stays._row")).alias("kept"),
+        "text_sha256",
     )
 
 

@@ -3,6 +3,7 @@
 import hashlib
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from lotlens.llm import exact_dedup
@@ -19,7 +20,8 @@ def _docs(spark, rows=ROWS):
     return spark.createDataFrame([(i, t, "extra", n) for n, (i, t) in enumerate(rows)], SCHEMA)
 
 
-def test_groups_match_plain_grouping(spark):
+@pytest.mark.parametrize("bucket_bytes", [exact_dedup.BUCKET_BYTES, 5])
+def test_groups_match_plain_grouping(spark, bucket_bytes):
     groups = {}
     for n, (doc_id, text) in enumerate(ROWS):
         groups.setdefault(re.sub(r"[\x20\x09-\x0D]", "", text or ""), []).append((-len(text or ""), doc_id is None, doc_id or 0, n))
@@ -27,7 +29,7 @@ def test_groups_match_plain_grouping(spark):
         (str(ROWS[n][0]), str(ROWS[min(held)[3]][0]), len(held), n == min(held)[3], hashlib.sha256(body.encode()).hexdigest())
         for body, held in groups.items() for *_, n in held
     )
-    found = exact_dedup.duplicate_groups(_docs(spark)).drop("_row").collect()
+    found = exact_dedup.duplicate_groups(_docs(spark), bucket_bytes=bucket_bytes).drop("_row").collect()
     assert sorted((str(r[0]), str(r[1]), *r[2:]) for r in found) == expected
 
 
@@ -45,8 +47,9 @@ def test_empty_table(spark):
 def test_directory_splits_full_buckets_only(spark):
     # 40 entries in one slot and one in each of 8 others, far apart.
     slots = [5] * 40 + [i * 8192 + 4096 for i in range(8)]
-    found = exact_dedup.directory(spark.createDataFrame([(s,) for s in slots], "slot int"), capacity=4).collect()
-    depth = {r["slot"]: r["depth"] for r in found}
+    found = exact_dedup.directory(spark.createDataFrame([(s, 1) for s in slots], "slot int, size long"), capacity=4).collect()
+    # A bucket's number is a one and then its first bits.
+    depth = {r["slot"]: r["bucket"].bit_length() - 1 for r in found}
     assert depth[5] == exact_dedup.DIRECTORY_BITS
     assert depth[7 * 8192 + 4096] == 1
     held = {}
