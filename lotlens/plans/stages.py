@@ -18,6 +18,7 @@ from lotlens.config import DEFAULT, RunConfig
 from lotlens.functions.plan import cut_lineage, scratch_path
 from lotlens.operators import attribution, clean, extract, funnel, match, settle, tiers, uplift
 from lotlens.sources import store
+from lotlens.sources.catalog import bucketed
 from lotlens.sources.tables import RawTables
 
 
@@ -28,6 +29,9 @@ CLUSTER_KEYS = {
     "lot_uplift": ["lot_id"], "catalog_lots": ["lot_key"],
 }
 
+#: Stages that later ones join and group by lot.
+BUCKETED = {"attributed_bids", "settled_bids"}
+
 #: Tables of a few rows whose order is part of the result.
 REPORTS = {"channel_funnel"}
 
@@ -62,7 +66,9 @@ class Stages:
         repeat the whole upstream chain in every branch. The stage about to be
         written as a table (``writing``) needs none.
         """
-        return cut_lineage(df) if name is None or name != self._writing else df
+        if name is not None and name == self._writing:
+            return df
+        return bucketed(df, "lot_id") if name in BUCKETED else cut_lineage(df)
 
     def table(self, name: str) -> DataFrame:
         """The stage written as the newest version of its table, ``tables/<name>`` under the checkpoint folder.
