@@ -4,7 +4,7 @@ Similar sets differ in few elements. If the elements are dealt to more parts tha
 similar sets can differ in, at least one part is the same in both: its hash is a signature
 they share. Documents that share a signature, directly or through others, form a block.
 Within a block the sets are compared by T-occurrence search. No similar pair is missed, rare and
-common n-grams alike. N-grams that a sample shows to be common are left out of the parts: sets that
+common n-grams alike. N-grams that many documents share, counted over all of them, are left out of the parts: sets that
 differ little still do without them, and text that many documents quote doesn't bring these together.
 
 What is shuffled is a signature for about every seventh n-gram, then the sets of documents in
@@ -34,12 +34,14 @@ from lotlens.llm.spans import chunks, mixed
 BLOCK_ELEMENTS = 2_000_000
 #: Signatures that a task holds before it passes them on.
 BATCH = 2_000_000
-#: Documents in which common n-grams are looked for. They only save work; any others give the same groups.
-SAMPLE_DOCS = 20_000
 #: Slots of the filter that leaves out documents in no block.
 SLOTS = 2**20
-#: Slots of the filter of common n-grams, one bit each.
-COMMON_SLOTS = 2**26
+#: Slots of the table of common n-grams, two bits each.
+COMMON_SLOTS = 2**27
+#: Ranges of slots, each counted by itself.
+RANGES = 2**12
+#: Different documents that an n-gram of level 1, 2 and 3 is in, at least.
+LEVELS = (2, 8, 64)
 
 
 def _sets(column: pa.Array, n: int) -> Iterator[tuple[np.ndarray, int]]:
@@ -76,13 +78,13 @@ def _classes(num: int, den: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def marked(common: np.ndarray, own: np.ndarray) -> np.ndarray:
-    """Which elements have their slot's bit set in ``common``."""
+    """The level of each element's slot in ``common``: 0 where no two documents share the element."""
     slot = own & np.uint64(COMMON_SLOTS - 1)
-    return (common[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8)) & np.uint8(1) == 1
+    return (common[slot >> np.uint64(2)] >> (slot & np.uint64(3)).astype(np.uint8) * np.uint8(2)) & np.uint8(3)
 
 
 def signatures(own: np.ndarray, num: int, den: int, common: np.ndarray | None = None) -> np.ndarray:
-    """Hashes of a set's parts without elements marked in ``common``, for the set's own size class and the next.
+    """Hashes of a set's parts without elements that ``common`` gives level 2 or 3, for the set's own size class and the next.
 
     Empty parts say little and are left out, unless there are more than expected: then two
     similar sets might have only these in common.
@@ -92,7 +94,7 @@ def signatures(own: np.ndarray, num: int, den: int, common: np.ndarray | None =
     found = []
     classes = (size_class, size_class + 1) if len(own) else ()
     if common is not None:
-        own = own[~marked(common, own)]
+        own = own[marked(common, own) < 2]
     for k in classes:
         n = int(parts[k])
         if n > 1:
@@ -118,25 +120,51 @@ def _mapped(rows: DataFrame, schema: str, of: Callable[[Iterator[pa.RecordBatch]
 
 
 def common_elements(texts: DataFrame, n: int) -> np.ndarray:
-    """A bit for each slot, set where two or more different documents of a sample share an n-gram.
+    """The level of each slot, by the number of different documents that share an n-gram, counted over all texts.
 
-    Other n-grams of such a slot count as common too, which costs no link. So the filter has the same size for any texts.
+    A slot has the level of its most common n-gram, so the table has the same size for any texts. Each n-gram is shuffled
+    as 4 bytes: what its range doesn't say of its slot, 9 more bits of its hash, and 8 bits that tell documents apart.
+    Levels only say which n-grams to look at first, so those that look alike cost no link.
     """
-    rows = max(texts.count(), 1)
+    width = COMMON_SLOTS // RANGES
+
+    def ranges(held: dict[int, np.ndarray]) -> dict:
+        own = np.concatenate(list(held.values()))
+        document = np.repeat(np.array([node >> 8 & 255 for node in held], np.uint64), [len(x) for x in held.values()])
+        slot, more = own & np.uint64(COMMON_SLOTS - 1), own // np.uint64(COMMON_SLOTS) & np.uint64(511)
+        value = np.unique(slot << np.uint64(17) | more << np.uint64(8) | document)
+        first = np.searchsorted(value, np.arange(RANGES + 1, dtype=np.uint64) * np.uint64(width << 17))
+        used = np.flatnonzero(np.diff(first))
+        bounds = (np.append(first[used], len(value)) * 4).astype(np.int32)
+        data = (value % np.uint64(width << 17)).astype(np.uint32)
+        elements = pa.Array.from_buffers(pa.binary(), len(used), [None, pa.py_buffer(bounds), pa.py_buffer(data)])
+        return {"number": used.astype(np.int32), "elements": elements}
 
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        held, total = {}, 0
         for batch in batches:
             for own, node in _sets(batch["text"], n):
-                yield {"element": own.astype(np.int64), "node": np.full(len(own), node)}
-
-    drawn = texts.sample(fraction=min(1.0, SAMPLE_DOCS / rows), seed=1) if rows > SAMPLE_DOCS else texts
-    each = _mapped(drawn, "element long, node long", of).groupBy("element").agg(F.min("node").alias("a"), F.max("node").alias("b"))
-    slot = F.col("element").bitwiseAND(F.lit(COMMON_SLOTS - 1)) + 1  # Spark's bitmaps count from 1.
-    maps = each.where("a != b").groupBy(F.bitmap_bucket_number(slot).alias("number")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
-    found = np.zeros(COMMON_SLOTS // 8, np.uint8)
-    for number, bits in maps.collect():
-        found[(number - 1) * len(bits) : number * len(bits)] = np.frombuffer(bits, np.uint8)
+                if node and node not in held:
+                    held[node] = own
+                    total += len(own)
+                    if total > BATCH:
+                        yield ranges(held)
+                        held, total = {}, 0
+        if held:
+            yield ranges(held)
+
+    def levels(rows: pa.Table) -> pa.Table:
+        value = np.unique(np.frombuffer(b"".join(rows["elements"].to_pylist()), np.uint32))
+        element, documents = np.unique(value >> np.uint32(8), return_counts=True)
+        level = np.zeros(width, np.uint8)
+        np.maximum.at(level, element >> np.uint32(9), np.searchsorted(LEVELS, documents, "right").astype(np.uint8))
+        packed = (level.reshape(-1, 4) << np.array([0, 2, 4, 6], np.uint8)).sum(1, dtype=np.uint8)
+        return pa.table({"number": rows["number"][:1], "levels": pa.array([packed.tobytes()], pa.binary())}).slice(0, int(level.any()))
+
+    found = np.zeros(COMMON_SLOTS // 4, np.uint8)
+    counted = _mapped(texts, "number int, elements binary", of).groupBy("number").applyInArrow(levels, "number int, levels binary")
+    for number, packed in counted.collect():
+        found[number * width // 4 : (number + 1) * width // 4] = np.frombuffer(packed, np.uint8)
     return found
 
 

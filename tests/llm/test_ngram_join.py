@@ -95,6 +95,17 @@ def test_the_filter_marks_what_different_documents_share(spark):
     assert np.unpackbits(common).sum() == len(np.unique(both & np.uint64(ngram_join.COMMON_SLOTS - 1)))
 
 
+def test_what_documents_share_is_counted_over_the_whole_table(spark):
+    first = "concat_ws(' ', concat('a', id div 2), concat('b', id div 2), 'c', 'd')"
+    docs = spark.range(40_000).selectExpr(f"concat({first}, ' e', id) AS text")
+    common = ngram_join.common_elements(docs, 4)
+    shared = pa.array([f"a{i} b{i} c d" for i in range(20_000)])
+    # A text of four words is one run, hashed like any other.
+    level = ngram_join.marked(common, np.concatenate([own for own, _ in ngram_join._sets(shared, 4)]))
+    # Documents are told apart by 8 bits here, so one pair in 256 counts as one document.
+    assert (level > 0).mean() > 0.99
+
+
 def test_links_connect_what_all_pairs_connect():
     rng = random.Random(3)
     for _ in range(40):
