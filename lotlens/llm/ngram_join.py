@@ -1,23 +1,21 @@
 """Groups of documents whose sets of word n-grams are similar, found exactly.
 
-Similar sets differ in few elements. If the elements are dealt to more parts than two
-similar sets can differ in, at least one part is the same in both: its hash is a signature
-they share. Documents that share a signature, directly or through others, form a block.
+Similar sets share most of their elements. So if all sets are put in one order and each gives its
+first few elements, one more than it may lack of a similar set, two similar sets have one of these in common: it is a
+signature they share. Documents that share a signature, directly or through others, form a block.
 Within a block the sets are compared by T-occurrence search. No similar pair is missed, rare and
-common n-grams alike. N-grams that many documents share, counted over all of them, are left out of the parts: sets that
-differ little still do without them, and text that many documents quote doesn't bring these together.
+common n-grams alike. The order starts with the n-grams that fewest documents share, counted over all of
+them, so text that many documents quote seldom brings these together.
 
-What is shuffled is a signature for about every seventh n-gram, then the sets of documents in
-blocks. Documents with equal sets are one from the start. A task passes on one document per
+What is shuffled is 4 bytes for each n-gram to count them, then a signature for about every fifth, then the sets of
+documents in blocks. Documents with equal sets are one from the start. A task passes on one document per
 signature and batch, so a signature that a third of the table shares is a few rows, and large
 blocks are compared piece by piece.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Iterator
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +33,7 @@ BLOCK_ELEMENTS = 2_000_000
 #: Signatures that a task holds before it passes them on.
 BATCH = 2_000_000
 #: Slots of the filter that leaves out documents in no block.
-SLOTS = 2**20
+SLOTS = 2**24
 #: Slots of the table of common n-grams, two bits each.
 COMMON_SLOTS = 2**27
 #: Ranges of slots, each counted by itself.
@@ -55,28 +53,6 @@ def _sets(column: pa.Array, n: int) -> Iterator[tuple[np.ndarray, int]]:
             yield own, int((mixed(own + np.uint64(1)).sum(dtype=np.uint64) | np.uint64(1)).astype(np.int64)) if b > a else 0
 
 
-@cache
-def _classes(num: int, den: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First sizes of size classes, and the parts and the empty parts to expect in each.
-
-    Similar sets are in the same class or in neighbouring ones. In the class of the larger set
-    they differ in fewer elements than there are parts less the expected empty ones.
-    """
-    first, parts, empty = [1], [1], [0]
-    while first[-1] < 2**40:
-        following = first[-1] * den // num + 1
-        differ = 2 * (following - 1) * (den - num) // (den + num)
-        least = first[-2] if len(first) > 1 else 1
-        spare = 0
-        for _ in range(20 if differ else 0):
-            # Of a set, 60 % or more is usually left when common n-grams are out.
-            mean = (differ + 1 + spare) * math.exp(-0.6 * least / (differ + 1 + spare))
-            spare = min(math.ceil(mean + 4 * math.sqrt(mean)) + 1, differ + 1)
-        parts[-1], empty[-1] = differ + 1 + spare, spare
-        first.append(following), parts.append(1), empty.append(0)
-    return np.array(first), np.array(parts), np.array(empty)
-
-
 def marked(common: np.ndarray, own: np.ndarray) -> np.ndarray:
     """The level of each element's slot in ``common``: 0 where no two documents share the element."""
     slot = own & np.uint64(COMMON_SLOTS - 1)
@@ -84,29 +60,10 @@ def marked(common: np.ndarray, own: np.ndarray) -> np.ndarray:
 
 
 def signatures(own: np.ndarray, num: int, den: int, common: np.ndarray | None = None) -> np.ndarray:
-    """Hashes of a set's parts without elements that ``common`` gives level 2 or 3, for the set's own size class and the next.
-
-    Empty parts say little and are left out, unless there are more than expected: then two
-    similar sets might have only these in common.
-    """
-    first, parts, empty = _classes(num, den)
-    size_class = int(np.searchsorted(first, len(own), "right")) - 1
-    found = []
-    classes = (size_class, size_class + 1) if len(own) else ()
+    """The first elements of a set, by level in ``common`` and then by hash: one more than a similar set may lack."""
     if common is not None:
-        own = own[marked(common, own) < 2]
-    for k in classes:
-        n = int(parts[k])
-        if n > 1:
-            part = ((own >> np.uint64(32)) % np.uint64(n)).astype(np.int64)
-            order = np.argsort(part, kind="stable")
-            used, at = np.unique(part[order], return_index=True)
-            total = np.zeros(n, np.uint64)
-            if len(own):
-                total[used] = np.add.reduceat(own[order], at)
-            names = mixed(total + mixed(np.arange(n, dtype=np.uint64) + np.uint64(k << 32)))
-            found.append(names if n - len(used) > empty[k] else names[used])
-    return np.concatenate(found) if found else np.zeros(0, np.uint64)
+        own = own[np.argsort(marked(common, own), kind="stable")]
+    return own[: len(own) + -num * len(own) // den + 1] if len(own) else own
 
 
 def _mapped(rows: DataFrame, schema: str, of: Callable[[Iterator[pa.RecordBatch]], Iterator[dict]]) -> DataFrame:
@@ -221,13 +178,15 @@ def _ties(postings: DataFrame) -> DataFrame:
 
 def _members(texts: DataFrame, n: int, blocks: DataFrame) -> DataFrame:
     """(node, elements): the sets of documents in blocks, and of a few others."""
-    slots = blocks.select(F.pmod(F.shiftright("node", 1), F.lit(SLOTS)).alias("slot")).distinct().toPandas()["slot"]
-    wanted = np.zeros(SLOTS, bool)
-    wanted[slots.to_numpy(np.int64)] = True
-    shared = texts.sparkSession.sparkContext.broadcast(np.packbits(wanted))
+    slot = F.pmod(F.shiftright("node", 1), F.lit(SLOTS)) + 1  # Spark's bitmaps count from 1.
+    maps = blocks.groupBy(F.bitmap_bucket_number(slot).alias("number")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
+    found = np.zeros(SLOTS // 8, np.uint8)
+    for number, bits in maps.collect():
+        found[(number - 1) * len(bits) : number * len(bits)] = np.frombuffer(bits, np.uint8)
+    shared = texts.sparkSession.sparkContext.broadcast(found)
 
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        wanted = np.unpackbits(shared.value)
+        wanted = np.unpackbits(shared.value, bitorder="little")
         for batch in batches:
             found = {node: own.tobytes() for own, node in _sets(batch["text"], n) if node and wanted[(node >> 1) % SLOTS]}
             yield {"node": np.array(list(found), np.int64), "elements": pa.array(list(found.values()), pa.binary())}

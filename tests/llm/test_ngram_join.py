@@ -106,6 +106,16 @@ def test_what_documents_share_is_counted_over_the_whole_table(spark):
     assert (level > 0).mean() > 0.99
 
 
+def test_quoted_passages_bring_no_documents_together(spark):
+    # Made-up documents of their own words between two of 40 passages.
+    rng = random.Random(8)
+    passages = [" ".join(f"p{k}w{i}" for i in range(12)) for k in range(40)]
+    texts = [f" {' '.join(f'd{d}w{i}' for i in range(60))} ".join(rng.sample(passages, 2)) for d in range(300)]
+    postings = ngram_join._postings(spark.createDataFrame([(t,) for t in texts], "text string"), 5, 80, 100)
+    assert postings.count() <= 300 * 18  # Sets of 80 n-grams: a fifth of these, and one.
+    assert ngram_join._ties(postings).count() == 0
+
+
 def test_links_connect_what_all_pairs_connect():
     rng = random.Random(3)
     for _ in range(40):
