@@ -186,9 +186,11 @@ def _members(texts: DataFrame, n: int, blocks: DataFrame) -> DataFrame:
     shared = texts.sparkSession.sparkContext.broadcast(found)
 
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        wanted = np.unpackbits(shared.value, bitorder="little")
+        def wanted(slot: int) -> bool:
+            return bool(shared.value[slot >> 3] >> (slot & 7) & 1)
+
         for batch in batches:
-            found = {node: own.tobytes() for own, node in _sets(batch["text"], n) if node and wanted[(node >> 1) % SLOTS]}
+            found = {node: own.tobytes() for own, node in _sets(batch["text"], n) if node and wanted((node >> 1) % SLOTS)}
             yield {"node": np.array(list(found), np.int64), "elements": pa.array(list(found.values()), pa.binary())}
 
     return _mapped(texts, "node long, elements binary", of)
