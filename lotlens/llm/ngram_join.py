@@ -86,10 +86,14 @@ def common_elements(texts: DataFrame, n: int) -> np.ndarray:
     width = COMMON_SLOTS // RANGES
 
     def ranges(held: dict[int, np.ndarray]) -> dict:
-        own = np.concatenate(list(held.values()))
-        document = np.repeat(np.array([node >> 8 & 255 for node in held], np.uint64), [len(x) for x in held.values()])
-        slot, more = own & np.uint64(COMMON_SLOTS - 1), own // np.uint64(COMMON_SLOTS) & np.uint64(511)
-        value = np.unique(slot << np.uint64(17) | more << np.uint64(8) | document)
+        value = np.empty(sum(map(len, held.values())), np.uint64)
+        at = 0
+        for node, own in held.items():
+            slot, more = own & np.uint64(COMMON_SLOTS - 1), own // np.uint64(COMMON_SLOTS) & np.uint64(511)
+            value[at : at + len(own)] = slot << np.uint64(17) | more << np.uint64(8) | np.uint64(node >> 8 & 255)
+            at += len(own)
+        value.sort()
+        value = value[np.append(True, value[1:] != value[:-1])]
         first = np.searchsorted(value, np.arange(RANGES + 1, dtype=np.uint64) * np.uint64(width << 17))
         used = np.flatnonzero(np.diff(first))
         bounds = (np.append(first[used], len(value)) * 4).astype(np.int32)
@@ -149,7 +153,8 @@ def _postings(texts: DataFrame, n: int, num: int, den: int) -> DataFrame:
             for own, node in _sets(batch["text"], n):
                 if node and node not in seen:
                     seen.add(node)
-                    held.append(signatures(own, num, den, shared.value))
+                    # A copy, so that the rest of the set isn't held with them.
+                    held.append(signatures(own, num, den, shared.value).copy())
                     nodes.append(node)
                     total += len(held[-1])
                     if total > BATCH:

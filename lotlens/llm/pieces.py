@@ -10,11 +10,11 @@ the last piece and the new one as they are. BPE has exactly one such path, the m
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from itertools import chain
+from itertools import count as counter
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -26,9 +26,13 @@ from lotlens.llm.piece_vocabulary import SPACE, Vocabulary, vocabulary
 #: A word takes the spaces before it; no piece runs on from a letter to a space, and none holds a zero character.
 WORD = re.compile(f"\0|{SPACE}*[^{SPACE}\0]+|{SPACE}+")
 #: Characters of different words that are sorted together.
-CHARS = 500_000
+CHARS = 250_000
 #: Characters of texts whose words are looked up together.
-BATCH_CHARS = 8_000_000
+BATCH_CHARS = 4_000_000
+#: Rows whose tokens are held at once.
+ROWS = 1000
+#: Pieces that are spelled out at once; each byte of them takes some 25 bytes meanwhile.
+SPELLED = 200_000
 
 
 def gathered(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -131,30 +135,27 @@ def _paths(vocab: Vocabulary, text: str, first: np.ndarray, at: np.ndarray, last
 
 def encode_texts(vocab: Vocabulary, texts: Iterable[str | None]) -> Iterator[np.ndarray]:
     """The piece ids of each text, as the model's own library gives them; none for null and empty texts."""
-    waiting: list[list[str]] = []
-    held = 0
+    # Each different word has a number, and a text is held as the numbers of its words.
+    number, waiting, held = defaultdict(counter().__next__), [], 0
     for text in texts:
-        waiting.append(WORD.findall((SPACE if text and vocab.add_space else "") + (text or "").replace(" ", SPACE)))
+        words = WORD.findall((SPACE if text and vocab.add_space else "") + (text or "").replace(" ", SPACE))
+        waiting.append(np.fromiter(map(number.__getitem__, words), np.int32, len(words)))
         held += len(text or "")
         if held > BATCH_CHARS:
-            yield from _encode_together(vocab, waiting)
-            waiting, held = [], 0
-    yield from _encode_together(vocab, waiting)
+            yield from _encode_together(vocab, list(number), waiting)
+            number, waiting, held = defaultdict(counter().__next__), [], 0
+    yield from _encode_together(vocab, list(number), waiting)
 
 
-def _encode_together(vocab: Vocabulary, texts: list[list[str]]) -> Iterator[np.ndarray]:
-    """Encode texts given as words, each different word once."""
-    place, words = pd.factorize(np.array([*chain.from_iterable(texts), ""], object)[:-1])
+def _encode_together(vocab: Vocabulary, words: list[str], texts: list[np.ndarray]) -> Iterator[np.ndarray]:
+    """Encode texts given as places in ``words``, each word once."""
     size = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)))
     bounds = np.unique(np.concatenate([[0], np.searchsorted(size, np.arange(CHARS, size[-1] if len(size) else 0, CHARS)) + 1, [len(words)]]))
-    parts = [encode_words(vocab, words[a:b].tolist()) for a, b in zip(bounds, bounds[1:])]
+    parts = [encode_words(vocab, words[a:b]) for a, b in zip(bounds, bounds[1:])]
     ids, counts = (np.concatenate([np.zeros(0, np.int32), *(p[i] for p in parts)]) for i in range(2))
     counts = counts.astype(np.int64)
     starts = np.cumsum(counts) - counts
-    at = 0
-    for text in texts:
-        own = place[at : at + len(text)]
-        at += len(text)
+    for own in texts:
         yield ids[gathered(starts[own], counts[own])]
 
 
@@ -164,7 +165,8 @@ def decode(vocab: Vocabulary, tokens: list[np.ndarray]) -> pa.Array:
     ids = np.concatenate([*tokens, np.zeros(0, np.int32)])
     ends = np.cumsum([0, *map(len, tokens)])
     counts = np.diff(start)[ids]
-    spelled = data[gathered(start[ids], counts)].tobytes()
+    parts = (slice(at, at + SPELLED) for at in range(0, len(ids), SPELLED))
+    spelled = b"".join(data[gathered(start[ids[p]], counts[p])].tobytes() for p in parts)
     bounds = np.concatenate([[0], np.cumsum(counts)])[ends].tolist()
     texts = (spelled[a + (vocab.add_space and b > a) : b].decode("utf-8", "replace") for a, b in zip(bounds, bounds[1:]))
     return pa.array(texts, pa.string())
@@ -184,8 +186,8 @@ def tokenised(docs: DataFrame, model: bytes, text: str = "text", **kept: Column)
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocab = vocabulary(shared.value)
         for whole in batches:
-            for at in range(0, whole.num_rows, 2000):
-                batch = whole.slice(at, 2000)
+            for at in range(0, whole.num_rows, ROWS):
+                batch = whole.slice(at, ROWS)
                 tokens = list(encode_texts(vocab, (body.as_py() for body in batch.columns[-1])))
                 ends = pa.array(np.cumsum([0, *map(len, tokens)]), pa.int32())
                 ids = pa.ListArray.from_arrays(ends, pa.array(np.concatenate(tokens), pa.int32()))
